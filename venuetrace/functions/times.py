@@ -58,7 +58,7 @@ def valid_date_time(date_txt: Column | str, time_txt: Column | str) -> Column:
     ``HH:mm:ss`` with hour 00-23; false (never null) otherwise."""
     d, t = _col(date_txt), _col(time_txt)
     shaped = d.rlike(DATE_TEXT_PATTERN) & t.rlike(TIME_TEXT_PATTERN)
-    real_date = F.try_to_date(d, F.lit("yyyy-MM-dd")).isNotNull()
+    real_date = F.try_to_date(d, "yyyy-MM-dd").isNotNull()
     return F.coalesce(shaped & real_date, F.lit(False))
 
 
