@@ -87,14 +87,18 @@ def visit_request_verdicts(requests: DataFrame, offset_hours: int = LOCAL_OFFSET
     return parsed.withColumn("reason", reason)
 
 
-def ingest_visit_requests(requests: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
-    """Accepted single check-ins and check-outs as visit log rows, one per seq."""
-    verdicts = visit_request_verdicts(requests, offset_hours)
+def accepted_visits(verdicts: DataFrame) -> DataFrame:
+    """Visit log rows of the accepted requests among ``visit_request_verdicts``."""
     return verdicts.where(F.col("reason").isNull()).select(
         "seq", "person_id", "location", "event_ts", _status_of(RPC_CHECK_IN).alias("status")
     )
 
 
+def ingest_visit_requests(requests: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
+    """Accepted single check-ins and check-outs as visit log rows, one per seq."""
+    return accepted_visits(visit_request_verdicts(requests, offset_hours))
+
+
 def group_request_verdicts(groups: DataFrame, offset_hours: int = LOCAL_OFFSET_HOURS) -> DataFrame:
     """Per family request: its parsed time and a reject reason (null when accepted)."""
     now = local_from_utc("received_utc", offset_hours)
