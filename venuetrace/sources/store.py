@@ -45,7 +45,15 @@ PEOPLE_STORE = StructType(
 def write_batch(
     df: DataFrame, path: str, batch_id: str, partition_by: Sequence[str] = ()
 ) -> None:
-    """Writes ``df`` as batch ``batch_id`` of the table at ``path``; replays replace it."""
+    """Writes ``df`` as batch ``batch_id`` of the table at ``path``; replays replace it.
+
+    With date partitions, rows are first range-partitioned on (date, seq):
+    each write task then covers a run of consecutive dates, so a batch leaves
+    few files per date, while a date holding many rows still spreads over
+    several tasks.
+    """
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, "seq")
     (
         df.withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
         .write.mode("overwrite")
