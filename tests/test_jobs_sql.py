@@ -28,6 +28,7 @@ JOBS = [
     ("location_history", people.location_history, people.LOCATION_HISTORY_SQL),
     ("numbered_history", people.numbered_history, people.NUMBERED_HISTORY_SQL),
     ("login_history", people.login_history, people.LOGIN_HISTORY_SQL),
+    ("history_report", people.history_report, people.HISTORY_REPORT_SQL),
     ("exposed_people_per_case", summaries.exposed_people_per_case, summaries.EXPOSED_PEOPLE_PER_CASE_SQL),
     ("exposures_per_venue_day", summaries.exposures_per_venue_day, summaries.EXPOSURES_PER_VENUE_DAY_SQL),
     ("monitoring_list", summaries.monitoring_list, summaries.MONITORING_LIST_SQL),
@@ -39,6 +40,8 @@ JOBS = [
     ),
     ("login_exposure_alerts", summaries.login_exposure_alerts, summaries.LOGIN_EXPOSURE_ALERTS_SQL),
     ("login_exposure_status", summaries.login_exposure_status, summaries.LOGIN_EXPOSURE_STATUS_SQL),
+    ("login_exposure_report", summaries.login_exposure_report, summaries.LOGIN_EXPOSURE_REPORT_SQL),
+    ("exposure_trend", summaries.exposure_trend, summaries.EXPOSURE_TREND_SQL),
     ("unpaired_events", summaries.unpaired_events, summaries.UNPAIRED_EVENTS_SQL),
     ("unmatched_case_venues", summaries.unmatched_case_venues, summaries.UNMATCHED_CASE_VENUES_SQL),
     ("venue_text_variants", summaries.venue_text_variants, summaries.VENUE_TEXT_VARIANTS_SQL),

@@ -28,3 +28,7 @@ BROADCAST_ROW_LIMIT = 200_000
 
 # Number of salt buckets that split one venue-day of the visit log in a shuffle join.
 SALT_BUCKETS = 16
+
+# A key with more rows than this is too large for one task to number alone
+# (see ``number_rows_split``); its rows are spread over several tasks instead.
+HOT_KEY_ROWS = 2_000_000

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from venuetrace.functions.numbering import number_rows
+from venuetrace.config import HOT_KEY_ROWS
+from venuetrace.functions.numbering import number_rows_split
 from venuetrace.operators.exposure import restrict_to_people
 from venuetrace.operators.identity import successful_logins
 
@@ -21,9 +22,15 @@ def location_history(visits: DataFrame, people: DataFrame) -> DataFrame:
     return restrict_to_people(visits, people).select(*VISIT_COLUMNS)
 
 
-def numbered_history(visits: DataFrame) -> DataFrame:
-    """Each person's visit rows numbered 1..n by seq."""
-    return number_rows(visits, "person_id", "seq", "line_no").select(*HISTORY_COLUMNS)
+def numbered_history(visits: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Each person's visit rows numbered 1..n by seq.
+
+    A visitor seen everywhere may hold a large share of the log, so people with
+    more than ``hot_rows`` rows are numbered across several tasks.
+    """
+    return number_rows_split(visits, "person_id", "seq", "line_no", hot_rows=hot_rows).select(
+        *HISTORY_COLUMNS
+    )
 
 
 def login_history(logins: DataFrame, registrations: DataFrame, visits: DataFrame) -> DataFrame:

@@ -206,3 +206,48 @@ SELECT normalized, count(*) AS variants, CAST(sum(rows) AS BIGINT) AS visit_rows
        max(location) FILTER (WHERE pick = 1) AS canonical
 FROM r GROUP BY normalized HAVING count(*) >= 2
 """
+
+LOGIN_EXPOSURE_REPORT_SQL = _LOGIN_ALERTS_BODY + """,
+s AS (SELECT login_seq, person_id, count(*) AS n, max(CAST(case_ts AS DATE)) AS latest FROM alerts GROUP BY ALL)
+SELECT login_seq, person_id, 1 AS line_no, 'Possible exposure at the following places:' AS text FROM s
+UNION ALL SELECT login_seq, person_id, 2, 'No. Location Date Check-in Check-out' FROM s
+UNION ALL
+SELECT login_seq, person_id, exposure_no + 2,
+       format('{}) {} {} {} {}', exposure_no, location, strftime(case_ts, '%Y-%m-%d'),
+              strftime(check_in_ts, '%H:%M:%S'), strftime(check_out_ts, '%H:%M:%S'))
+FROM alerts
+UNION ALL
+SELECT login_seq, person_id, n + 3,
+       format('Please monitor your health for 14 days from the latest exposure date, {} (until {}).',
+              strftime(latest, '%Y-%m-%d'), strftime(latest + INTERVAL 14 DAY, '%Y-%m-%d'))
+FROM s
+UNION ALL
+SELECT login_seq, person_id, 1, 'No exposure to any recent case.' FROM ok
+WHERE login_seq NOT IN (SELECT login_seq FROM s)
+"""
+
+# The series by brute force: every date joined to every exposure whose case is
+# recent at that date's noon, with exposure decided by the existence of a
+# qualifying entry and exit rather than by picking evidence.
+EXPOSURE_TREND_SQL = """
+WITH ev AS (
+  SELECT DISTINCT i.person_id, c.seq AS case_seq, c.case_ts
+  FROM cases c
+  JOIN visits i ON i.status = 'Check-in' AND i.location = c.location
+   AND CAST(i.event_ts AS DATE) = CAST(c.case_ts AS DATE) AND i.event_ts <= c.case_ts
+  WHERE EXISTS (
+    SELECT 1 FROM visits o
+    WHERE o.person_id = i.person_id AND o.location = c.location AND o.status = 'Check-out'
+      AND CAST(o.event_ts AS DATE) = CAST(c.case_ts AS DATE) AND o.event_ts >= c.case_ts)),
+dates AS (
+  SELECT CAST(d AS DATE) AS as_of_date
+  FROM range(TIMESTAMP '2024-01-15', TIMESTAMP '2024-04-01', INTERVAL 1 DAY) t(d)),
+per AS (
+  SELECT dt.as_of_date, ev.person_id, max(CAST(ev.case_ts AS DATE)) AS latest
+  FROM dates dt JOIN ev ON ev.case_ts >= CAST(dt.as_of_date AS TIMESTAMP) + INTERVAL 12 HOUR - INTERVAL 14 DAY
+  GROUP BY ALL)
+SELECT dt.as_of_date, count(per.person_id) AS exposed_people,
+       count(per.person_id) FILTER (WHERE per.latest + INTERVAL 14 DAY >= dt.as_of_date) AS monitoring_people
+FROM dates dt LEFT JOIN per USING (as_of_date)
+GROUP BY dt.as_of_date
+"""
