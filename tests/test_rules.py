@@ -99,14 +99,43 @@ def _expected_rows():
     return [(p, n, c, "Cafe A", case_ts[c], ts(i), ts(o)) for p, n, c, i, o in EXPECTED]
 
 
-@pytest.mark.parametrize("broadcast_limit", [200_000, 0], ids=["broadcast", "salted"])
-def test_exposure_rule_on_hand_built_rows(spark, tables, broadcast_limit):
+@pytest.mark.parametrize(
+    "broadcast_limit,bucket_rows",
+    [(200_000, 1_000_000), (0, 1_000_000), (0, 2)],
+    ids=["broadcast", "salted", "salted-busy"],
+)
+def test_exposure_rule_on_hand_built_rows(spark, tables, broadcast_limit, bucket_rows):
     visits, cases = tables
-    found = exposure.exposures(visits, cases, AS_OF, 14, broadcast_limit=broadcast_limit, salt_buckets=3)
+    found = exposure.exposures(
+        visits, cases, AS_OF, 14, broadcast_limit=broadcast_limit, bucket_rows=bucket_rows
+    )
     assert found.columns == exposure.EXPOSURE_COLUMNS
     assert bag(found.collect()) == bag(_expected_rows())
 
 
+def test_busy_venue_days_get_buckets_by_size(spark, tables):
+    visits, cases = tables
+    events = visits.withColumn("event_date", F.to_date("event_ts"))
+    keys = cases.withColumn("event_date", F.to_date("case_ts"))
+    got = {(r.location, str(r.event_date)): r.buckets for r in exposure.venue_day_buckets(events, keys, 4).collect()}
+    # Cafe A holds 19 rows on 2024-03-20 (5 buckets of 4) and 2 on 2024-03-30 (not busy);
+    # the padded and lower-cased venues have no cases.
+    assert got == {("Cafe A", "2024-03-20"): 5}
+
+
+def test_fixed_salt_when_busy_days_are_many(spark, tables):
+    visits, cases = tables
+    events = visits.withColumn("event_date", F.to_date("event_ts"))
+    on_day = F.col("event_ts") <= F.col("case_ts")
+    plain, _ = exposure.join_events_to_cases(events, cases, on_day)
+    fixed, keys = exposure.join_events_to_cases(
+        events, cases, on_day, broadcast_limit=0, bucket_rows=1, hot_limit=0, salt_buckets=4
+    )
+    assert keys == ["location", "event_date", "salt"]
+    cols = ["seq", "person_id", "case_seq"]
+    assert bag(fixed.select(*cols).collect()) == bag(plain.select(*cols).collect())
+
+
 def test_status_counts_and_monitoring(spark, tables):
     visits, cases = tables
     people = spark.createDataFrame([(p,) for p in ["P1", "P4", "P10", "P12"]], "person_id string")
@@ -123,7 +152,7 @@ def test_salted_join_equals_broadcast_on_tables(spark, data_root):
     root = scale_dir(data_root, "sf0.001")
     visits, cases = read_table(spark, root, "visits"), read_table(spark, root, "cases")
     plain = exposure.exposures(visits, cases, AS_OF, 14)
-    salted = exposure.exposures(visits, cases, AS_OF, 14, broadcast_limit=0, salt_buckets=5)
+    salted = exposure.exposures(visits, cases, AS_OF, 14, broadcast_limit=0, bucket_rows=3)
     assert bag(plain.collect()) == bag(salted.collect())
 
 

@@ -26,7 +26,11 @@ DEFAULT_AS_OF = "2024-03-25 12:00:00"
 # larger ones are joined with a salted shuffle join instead.
 BROADCAST_ROW_LIMIT = 200_000
 
-# Number of salt buckets that split one venue-day of the visit log in a shuffle join.
+# In a shuffle join of visits to cases, a venue-day gets one salt bucket per this
+# many visit rows, so no task joins more than about this many rows of one venue-day.
+SALT_BUCKET_ROWS = 1_000_000
+
+# Salt buckets of every venue-day when the busy venue-days are too many to list.
 SALT_BUCKETS = 16
 
 # A key with more rows than this is too large for one task to number alone

@@ -12,9 +12,9 @@ order of the cases, and a case declared twice is reported twice.
 Plan: the visit log is scanned once, from the first day that can hold a recent
 case, and joined to the recent cases on venue and date. The case side is
 broadcast when its row count is proven small; otherwise both sides are
-shuffled on (venue, date, salt), where the salt splits every venue-day of the
-log into buckets by person, so a venue holding a large share of all visits
-is spread over many tasks. Per person and case, two aggregates (``min`` and
+shuffled on (venue, date, salt), where the salt splits each busy venue-day of
+the log into buckets by person, so a venue holding a large share of all
+visits is spread over many tasks. Per person and case, two aggregates (``min`` and
 ``min_by`` on the log order) pick the evidence; they combine map-side, so only
 one partial row per person and case leaves each task.
 """
@@ -33,6 +33,7 @@ from venuetrace.config import (
     DEFAULT_AS_OF,
     LOOKBACK_DAYS,
     MONITOR_DAYS,
+    SALT_BUCKET_ROWS,
     SALT_BUCKETS,
 )
 from venuetrace.functions.numbering import number_rows
@@ -113,6 +114,27 @@ def _case_keys(cases: DataFrame) -> DataFrame:
     )
 
 
+def venue_day_buckets(events: DataFrame, case_keys: DataFrame, bucket_rows: int = SALT_BUCKET_ROWS) -> DataFrame:
+    """Salt bucket counts for the venue-days with cases that hold many events.
+
+    Events are counted per venue and date (combined map-side, so a busy venue
+    adds no skew to this step). A venue-day with cases and more than
+    ``bucket_rows`` events gets ``ceil(events / bucket_rows)`` buckets; others
+    are absent and take one. There are at most ``events / bucket_rows`` rows.
+    """
+    load = events.groupBy("location", "event_date").agg(F.count(F.lit(1)).alias("events"))
+    days = case_keys.select("location", "event_date").distinct()
+    return (
+        load.where(F.col("events") > F.lit(bucket_rows))
+        .join(days, ["location", "event_date"], "left_semi")
+        .select(
+            "location",
+            "event_date",
+            F.ceil(F.col("events") / F.lit(bucket_rows)).cast("int").alias("buckets"),
+        )
+    )
+
+
 def join_events_to_cases(
     events: DataFrame,
     cases: DataFrame,
@@ -120,25 +142,41 @@ def join_events_to_cases(
     *,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
     salt_buckets: int = SALT_BUCKETS,
+    bucket_rows: int = SALT_BUCKET_ROWS,
+    hot_limit: int = BROADCAST_ROW_LIMIT,
 ) -> tuple[DataFrame, list[str]]:
     """Joins event rows (with ``event_date``) to cases on venue and date.
 
     Returns the joined rows and the join keys. A small case table is broadcast
-    (its size is checked first). A large one is shuffle-joined with a salt
-    column derived from ``person_id``: every venue-day of the events is split
-    into ``salt_buckets`` buckets and each case is copied to every bucket, so a
-    hot venue never lands in a single task. Grouping by the returned keys plus
-    ``person_id`` reuses the join's partitioning and adds no shuffle.
+    (its size is checked first). A large one is shuffle-joined on venue, date
+    and a salt taken from ``person_id``: each venue-day's events are split into
+    buckets by person, and each case is copied once per bucket of its
+    venue-day, so a busy venue never lands in a single task. Busy venue-days
+    get buckets in proportion to their events (see ``venue_day_buckets``),
+    the rest one, so quiet venues copy no cases. If even the busy venue-days
+    are too many to broadcast, every venue-day gets ``salt_buckets``. Grouping
+    by the returned keys plus ``person_id`` reuses the join's partitioning and
+    adds no shuffle.
     """
     keyed = _case_keys(cases)
     if has_at_most(keyed, broadcast_limit):
         joined = events.join(F.broadcast(keyed), ["location", "event_date"]).where(condition)
         return joined, ["location", "event_date"]
-    salted_events = events.withColumn(
-        "salt", F.pmod(F.xxhash64("person_id"), F.lit(salt_buckets)).cast("int")
+    busy = venue_day_buckets(events, keyed, bucket_rows)
+    if has_at_most(busy, hot_limit):
+        busy = F.broadcast(busy)
+        events = events.join(busy, ["location", "event_date"], "left")
+        keyed = keyed.join(busy, ["location", "event_date"], "left")
+        buckets = F.coalesce(F.col("buckets"), F.lit(1))
+    else:
+        buckets = F.lit(salt_buckets)
+    salted_events = events.withColumn("salt", F.pmod(F.xxhash64("person_id"), buckets).cast("int"))
+    salted_cases = keyed.withColumn("salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
+    joined = (
+        salted_events.drop("buckets")
+        .join(salted_cases.drop("buckets"), ["location", "event_date", "salt"])
+        .where(condition)
     )
-    salted_cases = keyed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    joined = salted_events.join(salted_cases, ["location", "event_date", "salt"]).where(condition)
     return joined, ["location", "event_date", "salt"]
 
 
@@ -159,6 +197,7 @@ def exposure_evidence(
     *,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
     salt_buckets: int = SALT_BUCKETS,
+    bucket_rows: int = SALT_BUCKET_ROWS,
 ) -> DataFrame:
     """One row per person and case the person was exposed to, with evidence.
 
@@ -174,6 +213,7 @@ def exposure_evidence(
         is_entry | is_exit,
         broadcast_limit=broadcast_limit,
         salt_buckets=salt_buckets,
+        bucket_rows=bucket_rows,
     )
     entry_seq = F.when(is_entry, F.col("seq"))
     exit_seq = F.when(is_exit, F.col("seq"))
@@ -202,6 +242,7 @@ def exposures(
     *,
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
     salt_buckets: int = SALT_BUCKETS,
+    bucket_rows: int = SALT_BUCKET_ROWS,
 ) -> DataFrame:
     """Every exposure of every person (or of ``people``) to a recent case.
 
@@ -218,6 +259,7 @@ def exposures(
         recent_cases(cases, as_of, days),
         broadcast_limit=broadcast_limit,
         salt_buckets=salt_buckets,
+        bucket_rows=bucket_rows,
     )
     return number_exposures(evidence).select(*EXPOSURE_COLUMNS)
 
