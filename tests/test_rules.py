@@ -214,3 +214,24 @@ def test_receipts_cover_every_request_once(spark, data_root, scale):
     credentials |= {r.credential for r in tabs["officers"].collect()}
     assert not any(c and c in r.text for r in rows for c in credentials)
     assert all("\n" not in r.text for r in rows)
+
+
+def test_sql_over_tables_binds_values(spark, data_root, tables):
+    from venuetrace.sources.sql import query_folder, query_tables
+
+    root = scale_dir(data_root, "sf0.001")
+    sql = (
+        "SELECT * FROM {visits} WHERE location = :venue AND to_date(event_ts) = :day "
+        "AND status = :status"
+    )
+    args = {"venue": "Grand Harbour Mall", "day": dt.date(2024, 3, 20), "status": IN}
+    got = query_folder(spark, root, sql, ["visits"], args)
+    want = exposure.venue_day_events(read_table(spark, root, "visits"), "Grand Harbour Mall", "2024-03-20")
+    assert bag(got.collect()) == bag(want.collect())
+    # A made-up venue name with a quote is matched as plain text.
+    visits, _ = tables
+    quoted = visits.union(
+        spark.createDataFrame([(999, "PQ", "Joe's Bar", ts("2024-03-20 09:00:00"), IN)], VISITS)
+    )
+    hit = query_tables(spark, "SELECT person_id FROM {v} WHERE location = :venue", {"v": quoted}, {"venue": "Joe's Bar"})
+    assert [r.person_id for r in hit.collect()] == ["PQ"]
