@@ -58,7 +58,9 @@ def test_registry_merge_in_batches_with_replays(spark, data_root):
     sliced = _split_by_seq(regs, 4).persist()
     out = tempfile.mkdtemp(prefix="registry-")
     for i in [0, 1, 1, 2, 0, 3, 3]:
-        registry.merge_registrations(spark, sliced.where(F.col("slice") == i).drop("slice"), out, buckets=8)
+        registry.merge_registrations(
+            spark, sliced.where(F.col("slice") == i).drop("slice"), out, f"slice-{i}", buckets=8
+        )
     expected = identity.first_registration(regs).collect()
     assert_same_rows(registry.registry_view(spark, out), expected)
 

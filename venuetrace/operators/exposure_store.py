@@ -1,16 +1,20 @@
 """A stored exposures table kept current as visit and case batches arrive.
 
-State lives in three tables under one folder: the visit log and the cases
-(written per batch, idempotently, partitioned by date) and the exposure
-evidence, one row per exposed person and case, partitioned by case date.
+State lives in three tables under one folder, each written once per batch
+(see ``sources.store``): the visit log and the cases, partitioned by date, and
+the exposure evidence, partitioned by case date.
 
 An exposure depends only on the visits and cases of its own venue and date.
 So a batch can only change evidence on the calendar days it touches: the
 dates of its visit rows and of its cases (those not before the lookback
 cutoff). A merge re-derives the evidence of exactly those days, reading only
-those date partitions of the log and the cases, and overwrites those
-partitions of the evidence table; every other day is left as it is. Replaying
-a batch rewrites the same batch files and the same days, and changes nothing.
+those date partitions of the log and the cases, and adds it as the batch's
+evidence; every other day is left as it is. Logs and cases only grow, so a
+later derivation of a day covers every earlier one: its first qualifying entry
+and exit seqs are at most the earlier ones. Readers therefore combine the
+stored evidence per person and case with ``min`` over the seqs, which yields
+the latest derivation without rewriting any file. Replaying a batch finds it
+in place and changes nothing.
 
 Numbering (``exposure_no``) depends on all of a person's rows, so it is
 computed when the table is read; it is a window over the stored evidence only,
@@ -32,7 +36,15 @@ from venuetrace.operators.exposure import (
     recent_cases,
 )
 from venuetrace.schemas import EXPOSURES
-from venuetrace.sources.store import append_cases, append_visits, read_cases, read_visits
+from venuetrace.sources.store import (
+    BATCH_COLUMN,
+    append_cases,
+    append_visits,
+    batch_folder,
+    read_cases,
+    read_visits,
+    write_batch,
+)
 from venuetrace.sources.tables import path_exists
 
 
@@ -47,6 +59,7 @@ EVIDENCE_STORE = StructType(
         StructField("out_seq", LongType(), True),
         StructField("check_out_ts", TimestampNTZType(), True),
         StructField("case_date", DateType(), True),
+        StructField(BATCH_COLUMN, StringType(), True),
     ]
 )
 
@@ -65,8 +78,13 @@ def merge_batch(
     as_of=DEFAULT_AS_OF,
     days: int = LOOKBACK_DAYS,
 ) -> None:
-    """Adds a batch of visit rows and cases, then refreshes the days it touches."""
+    """Adds a batch of visit rows and cases, then refreshes the days it touches.
+
+    Does nothing when batch ``batch_id`` was merged before.
+    """
     visits_path, cases_path, evidence_path = _paths(root)
+    if path_exists(spark, batch_folder(evidence_path, batch_id)):
+        return
     touched = []
     if visit_rows is not None:
         append_visits(visit_rows, visits_path, batch_id)
@@ -87,12 +105,12 @@ def merge_batch(
     log = read_visits(spark, visits_path).where(F.col("event_date").isin(affected))
     cases = read_cases(spark, cases_path).where(F.col("case_date").isin(affected))
     evidence = exposure_evidence(log, recent_cases(cases, as_of, days))
-    (
-        evidence.withColumn("case_date", F.to_date("case_ts"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("case_date")
-        .parquet(evidence_path)
+    write_batch(
+        evidence.withColumn("case_date", F.to_date("case_ts")),
+        evidence_path,
+        batch_id,
+        ["case_date"],
+        spread_by="case_seq",
     )
 
 
@@ -101,6 +119,12 @@ def read_exposures(spark: SparkSession, root: str) -> DataFrame:
     _, _, evidence_path = _paths(root)
     if not path_exists(spark, evidence_path):
         return spark.createDataFrame([], EXPOSURES)
-    evidence = spark.read.schema(EVIDENCE_STORE).parquet(evidence_path).drop("case_date")
+    stored = spark.read.schema(EVIDENCE_STORE).parquet(evidence_path)
+    evidence = stored.groupBy("person_id", "case_seq", "location", "case_ts").agg(
+        F.min("in_seq").alias("in_seq"),
+        F.min_by("check_in_ts", "in_seq").alias("check_in_ts"),
+        F.min("out_seq").alias("out_seq"),
+        F.min_by("check_out_ts", "out_seq").alias("check_out_ts"),
+    )
     return number_exposures(evidence).select(*EXPOSURE_COLUMNS)
 

@@ -1,24 +1,26 @@
 """A registry of first names per ID, kept current by merging registration batches.
 
-The registry holds, per ID, the first seq, the name given then, the number of
-distinct seqs and the last seq merged. Batches arrive in seq order and may be
-split anywhere; a seq at or below an ID's last merged seq was counted before,
-so replaying any batch changes nothing and a later registration never replaces
-the first name.
-
-The table is partitioned by a hash bucket of the ID. A merge rewrites only the
-buckets its batch touches: the merged rows are checkpointed into the session's
-shared checkpoint folder (cutting the lineage back to the old files) and then
-overwrite those bucket partitions.
+The registry answers, per ID, the first seq, the name given then and the
+number of distinct seqs. It is stored as partial summaries: every merged batch
+adds, per ID it holds, the summary of its seqs not counted before, and readers
+combine them (``min`` of first seqs, the name at that seq, ``sum`` of counts,
+``max`` of the last seqs). Batches arrive in seq order and may be split
+anywhere; a seq at or below an ID's last merged seq was counted before, so a
+later registration never replaces the first name and overlapping batches count
+each seq once. Each batch is written once (see ``sources.store``), so replaying
+it changes nothing and no file is rewritten.
+
+Summaries are partitioned by a hash bucket of the ID inside each batch, so a
+merge reads back only the buckets its batch touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from venuetrace.sources.store import BATCH_COLUMN, batch_folder, read_store, write_batch
 from venuetrace.sources.tables import path_exists
 
 REGISTRY = StructType(
@@ -29,6 +31,7 @@ REGISTRY = StructType(
         StructField("registrations", LongType(), True),
         StructField("last_seq", LongType(), True),
         StructField("bucket", IntegerType(), True),
+        StructField(BATCH_COLUMN, StringType(), True),
     ]
 )
 
@@ -40,51 +43,50 @@ def _bucket(buckets: int):
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(REGISTRY).parquet(path)
+    """The stored partial summaries, one row per ID and batch."""
+    return read_store(spark, path, REGISTRY)
+
+
+def combine(summaries: DataFrame) -> DataFrame:
+    """Per ID: first seq, its name, distinct seqs counted and last seq merged."""
+    return summaries.groupBy("person_id").agg(
+        F.min("first_seq").alias("first_seq"),
+        F.min_by("name", "first_seq").alias("name"),
+        F.sum("registrations").cast("long").alias("registrations"),
+        F.max("last_seq").alias("last_seq"),
+    )
 
 
+def merge_registrations(
+    spark: SparkSession, batch: DataFrame, path: str, batch_id: str, buckets: int = 64
+) -> bool:
+    """Merges one batch of registrations into the registry at ``path``.
 
-def merge_registrations(spark: SparkSession, batch: DataFrame, path: str, buckets: int = 64) -> None:
-    """Merges one batch of registrations into the registry at ``path``."""
+    Returns False when batch ``batch_id`` was merged before (nothing is done).
+    """
+    if path_exists(spark, batch_folder(path, batch_id)):
+        return False
     rows = batch.select("seq", "person_id", "name").withColumn("bucket", _bucket(buckets))
+    fresh = rows
     if path_exists(spark, path):
-        old = read_registry(spark, path)
-        touched = rows.select("bucket").distinct()
-        old = old.join(touched, "bucket", "left_semi")
-    else:
-        old = spark.createDataFrame([], REGISTRY)
-    seen = old.select("person_id", "last_seq")
-    fresh = (
-        rows.join(seen, "person_id", "left")
-        .where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
-        .groupBy("person_id", "bucket")
-        .agg(
-            F.min("seq").alias("b_first_seq"),
-            F.min_by("name", "seq").alias("b_name"),
-            F.count_distinct("seq").alias("b_count"),
-            F.max("seq").alias("b_last_seq"),
+        stored = (
+            read_registry(spark, path)
+            .join(rows.select("bucket").distinct(), "bucket", "left_semi")
+            .join(rows.select("person_id").distinct(), "person_id", "left_semi")
         )
+        seen = combine(stored).select("person_id", "last_seq")
+        fresh = rows.join(seen, "person_id", "left").where(
+            F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
+        )
+    summary = fresh.groupBy("person_id", "bucket").agg(
+        F.min("seq").alias("first_seq"),
+        F.min_by("name", "seq").alias("name"),
+        F.count_distinct("seq").alias("registrations"),
+        F.max("seq").alias("last_seq"),
     )
-    merged = old.join(fresh, ["person_id", "bucket"], "full_outer")
-    take_old = F.col("first_seq").isNotNull() & (
-        F.col("b_first_seq").isNull() | (F.col("first_seq") <= F.col("b_first_seq"))
-    )
-    result = merged.select(
-        "person_id",
-        F.when(take_old, F.col("first_seq")).otherwise(F.col("b_first_seq")).alias("first_seq"),
-        F.when(take_old, F.col("name")).otherwise(F.col("b_name")).alias("name"),
-        (F.coalesce("registrations", F.lit(0)) + F.coalesce("b_count", F.lit(0))).cast("long").alias("registrations"),
-        F.greatest("last_seq", "b_last_seq").alias("last_seq"),
-        "bucket",
-    ).checkpoint(eager=True)
-    (
-        result.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    return write_batch(summary, path, batch_id, ["bucket"], spread_by="first_seq")
 
 
 def registry_view(spark: SparkSession, path: str) -> DataFrame:
     """The registry as readers see it: person_id, first_seq, name, registrations."""
-    return read_registry(spark, path).select(*REGISTRY_COLUMNS)
+    return combine(read_registry(spark, path)).select(*REGISTRY_COLUMNS)

@@ -47,7 +47,7 @@ def append_visits_idempotent(spark: SparkSession, root: str, out: str | None = N
 def upsert_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merges the registrations table into a registry of first names per ID."""
     out = out or new_run_folder(spark, "registry")
-    registry.merge_registrations(spark, read_table(spark, root, "registrations"), out)
+    registry.merge_registrations(spark, read_table(spark, root, "registrations"), out, "registrations")
     return registry.registry_view(spark, out)
 
 

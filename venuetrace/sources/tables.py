@@ -45,15 +45,26 @@ def read_table_stream(
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.exists(hpath)
+
+
+def move_path(spark: SparkSession, source: str, target: str) -> bool:
+    """Renames ``source`` to ``target`` (which must not exist); False if the file system refused."""
+    fs, src = _hadoop_path(spark, source)
+    _, dst = _hadoop_path(spark, target)
+    if fs.exists(dst):
+        return False
+    return bool(fs.rename(src, dst))
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _hadoop_path(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
