@@ -23,12 +23,13 @@ def normalized_venue(location: Column | str) -> Column:
 def unpaired_events(visits: DataFrame) -> DataFrame:
     """Person, venue and date groups lacking either an entry or an exit.
 
-    The log is shuffled once on (person, venue, date); removing repeated rows
-    and counting both reuse that partitioning.
+    Repeated rows are removed by a shuffle on the whole event (seq included),
+    which stays balanced even when one person, venue and day holds many rows;
+    the counts per group then combine map-side before their own, small shuffle.
     """
     dated = visits.select(
         "person_id", "location", F.to_date("event_ts").alias("event_date"), "status", "seq"
-    ).repartition("person_id", "location", "event_date")
+    )
     distinct_events = dated.distinct()
     counts = distinct_events.groupBy("person_id", "location", "event_date").agg(
         F.count(F.when(F.col("status") == F.lit(CHECK_IN), F.lit(1))).alias("entries"),

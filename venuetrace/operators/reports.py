@@ -8,7 +8,7 @@ an explicit message rather than a missing row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuetrace.config import MONITOR_DAYS
@@ -29,6 +29,22 @@ def _line(key_cols: list[str], line_no, text) -> list:
     return [*key_cols, number.cast("long").alias("line_no"), text.alias("text")]
 
 
+def _lines_with_headings(
+    rows: DataFrame, key_cols: list[str], first: Column, headings: list[str], line_no: Column, text: Column
+) -> DataFrame:
+    """Each row's own line, plus the heading lines 1..k emitted by each key's first row.
+
+    One pass over ``rows``: headings do not need a second scan of their input.
+    """
+    own = F.struct(line_no.cast("long").alias("line_no"), text.alias("text"))
+    heads = [
+        F.struct(F.lit(i + 1).cast("long").alias("line_no"), F.lit(h).alias("text"))
+        for i, h in enumerate(headings)
+    ]
+    out = F.when(first, F.array(*heads, own)).otherwise(F.array(own))
+    return rows.select(*key_cols, F.explode(out).alias("line")).select(*key_cols, "line.line_no", "line.text")
+
+
 def history_report(people: DataFrame, numbered: DataFrame) -> DataFrame:
     """Heading plus one line per history row, or one no-history line.
 
@@ -37,27 +53,25 @@ def history_report(people: DataFrame, numbered: DataFrame) -> DataFrame:
     """
     ids = people.select("person_id").distinct()
     rows = numbered.join(ids, "person_id", "left_semi")
-    heading = rows.where(F.col("line_no") == 1).select(
-        *_line(["person_id"], 1, F.lit(HISTORY_HEADING))
-    )
-    lines = rows.select(
-        *_line(
-            ["person_id"],
-            F.col("line_no") + 1,
-            F.format_string(
-                "%d) %s %s %s %s",
-                F.col("line_no"),
-                date_text("event_ts"),
-                time_text("event_ts"),
-                F.col("location"),
-                F.col("status"),
-            ),
-        )
+    lines = _lines_with_headings(
+        rows,
+        ["person_id"],
+        F.col("line_no") == 1,
+        [HISTORY_HEADING],
+        F.col("line_no") + 1,
+        F.format_string(
+            "%d) %s %s %s %s",
+            F.col("line_no"),
+            date_text("event_ts"),
+            time_text("event_ts"),
+            F.col("location"),
+            F.col("status"),
+        ),
     )
     empty = ids.join(rows.select("person_id"), "person_id", "left_anti").select(
         *_line(["person_id"], 1, F.lit(NO_HISTORY))
     )
-    return heading.unionByName(lines).unionByName(empty)
+    return lines.unionByName(empty)
 
 
 def exposure_lines(
@@ -71,25 +85,20 @@ def exposure_lines(
     ``exposure_rows`` are numbered exposures carrying ``key`` columns and
     ``exposure_no``; ``requested`` lists every key that gets a report.
     """
-    heading1 = exposure_rows.where(F.col("exposure_no") == 1).select(
-        *_line(key, 1, F.lit(EXPOSURE_HEADING))
-    )
-    heading2 = exposure_rows.where(F.col("exposure_no") == 1).select(
-        *_line(key, 2, F.lit(EXPOSURE_COLUMNS_HEADING))
-    )
-    lines = exposure_rows.select(
-        *_line(
-            key,
-            F.col("exposure_no") + 2,
-            F.format_string(
-                "%d) %s %s %s %s",
-                F.col("exposure_no"),
-                F.col("location"),
-                date_text("case_ts"),
-                time_text("check_in_ts"),
-                time_text("check_out_ts"),
-            ),
-        )
+    lines = _lines_with_headings(
+        exposure_rows,
+        key,
+        F.col("exposure_no") == 1,
+        [EXPOSURE_HEADING, EXPOSURE_COLUMNS_HEADING],
+        F.col("exposure_no") + 2,
+        F.format_string(
+            "%d) %s %s %s %s",
+            F.col("exposure_no"),
+            F.col("location"),
+            date_text("case_ts"),
+            time_text("check_in_ts"),
+            time_text("check_out_ts"),
+        ),
     )
     summary = exposure_summary(exposure_rows, key, monitor_days)
     advice = summary.select(
@@ -107,7 +116,7 @@ def exposure_lines(
     none = requested.select(*key).distinct().join(
         summary.select(*key), key, "left_anti"
     ).select(*_line(key, 1, F.lit(NO_EXPOSURE)))
-    return heading1.unionByName(heading2).unionByName(lines).unionByName(advice).unionByName(none)
+    return lines.unionByName(advice).unionByName(none)
 
 
 def exposure_report(people: DataFrame, exposure_rows: DataFrame, monitor_days: int = MONITOR_DAYS) -> DataFrame:
