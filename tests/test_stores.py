@@ -1,5 +1,6 @@
 """Stored and streamed tables: equal to the batch answers, after replays and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, bag, duck_rows, scale_dir
 from venuetrace.operators import exposure, exposure_store, identity, ingest, registry
 from venuetrace.plans import stores
+from venuetrace.schemas import CASES, LOGINS, REGISTRATIONS, VISITS
 from venuetrace.sources.store import append_visits, read_visits
 from venuetrace.sources.tables import read_table, read_table_stream
 from venuetrace.streaming import jobs as streams
@@ -122,3 +124,44 @@ def test_visit_stream_restart_loses_and_repeats_nothing(spark, data_root):
         read_table(spark, root, "declarations").limit(0),
     )
     assert_same_rows(rejected, expected_rejects.collect())
+
+
+def test_login_stream_sees_a_back_dated_case_at_the_next_login(spark):
+    # Made-up people, venue and requests.
+    work = tempfile.mkdtemp(prefix="login-stream-")
+    source = os.path.join(work, "in")
+    logins_table = os.path.join(source, "logins.parquet")
+    cases_table = os.path.join(work, "cases")
+    regs = spark.createDataFrame([(1, "P1", "Ann", dt.datetime(2024, 3, 1))], REGISTRATIONS)
+    visits = spark.createDataFrame(
+        [
+            (10, "P1", "Cafe A", dt.datetime(2024, 3, 20, 14, 0), "Check-in"),
+            (11, "P1", "Cafe A", dt.datetime(2024, 3, 20, 16, 0), "Check-out"),
+        ],
+        VISITS,
+    )
+    spark.createDataFrame([], CASES).write.parquet(cases_table)
+
+    def login(seq, utc):
+        spark.createDataFrame([(seq, "P1", utc)], LOGINS).coalesce(1).write.mode("append").parquet(logins_table)
+
+    def run():
+        q = streams.stream_login_alerts(
+            read_table_stream(spark, source, "logins", files_per_batch=1),
+            lambda: (regs, visits, spark.read.schema(CASES).parquet(cases_table)),
+            os.path.join(work, "alerts"),
+            os.path.join(work, "checkpoint"),
+        )
+        q.awaitTermination()
+        assert q.exception() is None
+
+    login(100, dt.datetime(2024, 3, 21, 1, 0))
+    run()
+    # The case is declared afterwards, for an instant before the first login.
+    spark.createDataFrame([(500, "Cafe A", dt.datetime(2024, 3, 20, 15, 0))], CASES).write.mode("append").parquet(
+        cases_table
+    )
+    login(101, dt.datetime(2024, 3, 22, 1, 0))
+    run()
+    alerts = spark.read.parquet(os.path.join(work, "alerts")).select("login_seq", "case_seq").collect()
+    assert [(r.login_seq, r.case_seq) for r in alerts] == [(101, 500)]
