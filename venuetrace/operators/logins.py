@@ -10,13 +10,15 @@ keeps the cases recent at its own instant.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuetrace.config import LOCAL_OFFSET_HOURS, LOOKBACK_DAYS, MONITOR_DAYS
 from venuetrace.functions.numbering import number_rows
-from venuetrace.functions.times import local_from_utc
-from venuetrace.operators.exposure import exposure_evidence, restrict_to_people
+from venuetrace.functions.times import local_from_utc, ntz_literal
+from venuetrace.operators.exposure import exposure_evidence, restrict_to_people, visits_from
 from venuetrace.operators.identity import successful_logins
 from venuetrace.operators.reports import exposure_lines
 
@@ -53,6 +55,11 @@ def login_exposure_alerts(
 ) -> DataFrame:
     """One row per successful login and case it was exposed to, numbered per login."""
     ok = login_instants(logins, registrations, offset_hours)
+    earliest = ok.agg(F.min("as_of")).first()[0]
+    if earliest is not None:
+        first_cutoff = earliest - _dt.timedelta(days=days)
+        cases = cases.where(F.col("case_ts") >= ntz_literal(first_cutoff))
+        visits = visits_from(visits, first_cutoff.date())
     evidence = exposure_evidence(restrict_to_people(visits, ok), cases)
     cutoff = F.col("as_of") - F.make_dt_interval(F.lit(days))
     alerts = ok.join(evidence, "person_id").where(F.col("case_ts") >= cutoff)
