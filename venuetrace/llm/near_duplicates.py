@@ -2,22 +2,24 @@
 
 1. Every text becomes the set of hashes of its word shingles. Texts with equal
    sets are one class from here on, however many copies there are.
-2. Classes that agree on a whole band of MinHash values are candidates. In every
-   bucket they are compared with the bucket's hub first (the class that meets
-   most others in all its buckets), not with each other.
+2. Classes that agree on a whole band of MinHash values are candidates. Each is
+   compared with one hub first, not with all others: a hub is the class of a
+   bucket that meets most others in all its buckets, and each class takes the
+   greatest hub of its buckets.
 3. Two signatures are compared batch by batch. After each, a pair is pruned once
    the posterior probability that it is similar enough falls below the chosen
    miss probability. What survives is confirmed on the full sets.
 4. Confirmed links merge classes into components. Buckets left with several
-   components get new hubs; at last all pairs of classes of different components
-   in one bucket are compared, so no link that could merge two groups is left out.
+   components are searched whole, in blocks of bounded size: every class outside the
+   largest component is compared with all others at once, and only one link for
+   each pair of components is returned. So no link that could merge two groups is
+   left out, and the pairs of a large group are never written down.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,8 @@ BANDS, ROWS = 50, 7
 PERMUTATIONS = BANDS * ROWS
 BATCH = 50
 MEMO_WORDS = 400_000
-HUB_ROUNDS = 3
+#: Classes and shingles of one side of a block.
+BLOCK_CLASSES, BLOCK_SHINGLES = 500, 500_000
 #: Words of concatenated texts that are hashed at a time, so that they stay in the processor's cache.
 BLOCK = 20_000
 
@@ -182,50 +185,65 @@ def _links(documents: DataFrame, classes: DataFrame, size: int, percent: int, mi
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     live = saved(buckets.join(shared, "bucket"), "near-duplicates")
     nodes = live.groupBy("node").agg(F.sum("members").alias("meets"))
-    known = classes.join(nodes, "node").select("node", "class", "check", "n_shingles", "signature", "first_doc", "meets")
-    sets = saved(_sets(documents, known.select("first_doc", "node", "class"), size), "near-duplicates")
-    known = saved(known.select("node", "signature", "meets"), "near-duplicates")
-    live = live.select("node", "n_shingles", "bucket").join(known.select("node", "meets"), "node").withColumn("component", F.col("node"))
-
-    confirmed, hubs = [], None
-    for round_no in range(HUB_ROUNDS + 1):
-        last = round_no == HUB_ROUNDS or (round_no > 0 and _open_pairs(live) <= 4 * max(_count(known), 1000))
-        if last:
-            other = live.select("bucket", *(F.col(c).alias(f"b_{c}") for c in ("node", "n_shingles", "component")))
-            pairs = live.join(other, "bucket").where("component < b_component")
-        else:
-            fresh = live if hubs is None else live.join(hubs, ["bucket", "node"], "left_anti")
-            chosen = fresh.groupBy("bucket").agg(
-                F.max(F.struct("meets", "node", "n_shingles", "component")).alias("hub")
-            ).select("bucket", *(F.col(f"hub.{c}").alias(f"b_{c}") for c in ("node", "n_shingles", "component")))
-            used = chosen.select("bucket", F.col("b_node").alias("node"))
-            hubs = used if hubs is None else hubs.unionByName(used)
-            pairs = live.join(chosen, "bucket").where("component != b_component")
-        near = F.least("n_shingles", "b_n_shingles") * 100 >= F.greatest("n_shingles", "b_n_shingles") * percent
-        pairs = pairs.where(near).select(F.col("node").alias("src"), F.col("b_node").alias("dst")).distinct()
-        confirmed.append(saved(_confirm(_plausible(pairs, known, percent / 100, miss), sets, percent), "near-duplicates"))
-        components = connected_components(reduce(DataFrame.unionByName, confirmed))
-        if last:
-            return components
-        live = live.drop("component").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        several = live.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        live = saved(live.join(several.select("bucket"), "bucket", "left_semi"), "near-duplicates")
-    raise AssertionError("the last round returns")
-
-
-def _count(df: DataFrame) -> int:
-    return df.agg(F.count("*")).first()[0]
-
-
-def _open_pairs(live: DataFrame) -> int:
-    """How many pairs of classes of different components share a bucket, counted once for each bucket."""
-    sizes = live.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    squares = sizes.groupBy("bucket").agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"))
-    return (squares.agg(F.sum("pairs")).first()[0] or 0) // 2
+    wanted = classes.join(nodes, "node").select("node", "class", "signature", "first_doc", "meets")
+    known = saved(_sets(documents, wanted, size), "near-duplicates")
+    needed = least_matches(percent / 100, miss)
+
+    live = live.join(nodes, "node")
+    hubs = live.groupBy("bucket").agg(F.max(F.struct("meets", "node", "n_shingles")).alias("hub"))
+    near = F.least("n_shingles", "hub.n_shingles") * 100 >= F.greatest("n_shingles", "hub.n_shingles") * percent
+    pairs = live.join(hubs, "bucket").where(near & (F.col("node") != F.col("hub.node"))).groupBy("node").agg(F.max("hub").alias("hub"))
+    pairs = saved(pairs.select(F.col("node").alias("src"), F.col("hub.node").alias("dst")), "near-duplicates")
+    to_hubs = saved(_confirm(_plausible(pairs, known, needed), known, percent), "near-duplicates")
+
+    live = live.join(connected_components(to_hubs), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rest = saved(_within_buckets(live.select("bucket", "node", "n_shingles", "component"), known, percent, needed), "near-duplicates")
+    return connected_components(to_hubs.unionByName(rest))
+
+
+def _within_buckets(live: DataFrame, known: DataFrame, percent: int, needed: dict[int, int]) -> DataFrame:
+    """Links between the components that a bucket still holds, one at least for each two that have any."""
+
+    def work(block: pd.DataFrame) -> pd.DataFrame:
+        nodes, components, parts = (block[c].to_numpy() for c in ("node", "component", "part"))
+        marks = np.frombuffer(b"".join(block["signature"]), np.uint8).reshape(-1, PERMUTATIONS)
+        lengths = block["shingles"].map(len).to_numpy()
+        _, shingles = np.unique(np.concatenate(block["shingles"].to_numpy()), return_inverse=True)
+        holders = np.repeat(np.arange(len(block)), lengths)[np.argsort(shingles, kind="stable")]
+        ends = np.cumsum(np.bincount(shingles))
+        found, counts = [], np.unique(components, return_counts=True)
+        largest = counts[0][counts[1].argmax()]
+        stops = np.cumsum(lengths)
+        for at in np.flatnonzero(components != largest):
+            others = np.flatnonzero((components != components[at]) & ((parts != parts[at]) | (block["i"].iat[0] == block["j"].iat[0])))
+            others = others[_survivors(marks[others], marks[at], needed)]
+            if not len(others):
+                continue
+            own = shingles[stops[at] - lengths[at] : stops[at]]
+            common = np.bincount(np.concatenate([holders[(ends[s - 1] if s else 0) : ends[s]] for s in own]), minlength=len(block))[others]
+            linked = others[common * 100 >= (lengths[at] + lengths[others] - common) * percent]
+            _, first = np.unique(components[linked], return_index=True)
+            found += [(nodes[at], nodes[b]) for b in linked[first]]
+        return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
+
+    sizes = live.groupBy("bucket").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("parts"),
+    )
+    members = live.join(sizes.where("low != high"), "bucket").withColumn("part", F.pmod(F.xxhash64("node", "bucket"), F.col("parts")))
+    pairs = F.expr("transform(sequence(0L, parts - 1), k -> named_struct('i', least(k, part), 'j', greatest(k, part)))")
+    return (
+        members.select("bucket", "node", "component", "part", F.explode(pairs).alias("block"))
+        .select("bucket", "node", "component", "part", "block.*")
+        .join(known, "node")
+        .groupBy("bucket", "i", "j")
+        .applyInPandas(work, "src long, dst long")
+    )
 
 
 def _sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """The full shingle sets of the classes that share a bucket with another.
+    """The signatures and full shingle sets of the classes that share a bucket with another.
 
     A class is found by its first document; where rows repeat an id with other
     texts, only those that make up the class count.
@@ -237,27 +255,34 @@ def _sets(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             for start in range(0, len(batch), 64):
                 part = batch.iloc[start : start + 64]
                 sets = [shingle_hashes(t, size, words).astype(np.int64) for t in part["text"]]
-                out = pd.DataFrame({"node": part["node"], "shingles": sets})
+                out = pd.DataFrame({"node": part["node"], "signature": part["signature"], "shingles": sets})
                 yield out[[int(s.sum()) == c for s, c in zip(sets, part["class"])]]
 
     texts = documents.select("doc_id", "text").where("text IS NOT NULL")
     same = F.col("doc_id").eqNullSafe(F.col("first_doc"))
-    return texts.join(wanted, same).select("node", "class", "text").mapInPandas(work, "node long, shingles array<long>")
+    schema = "node long, signature binary, shingles array<long>"
+    found = texts.join(wanted, same).select("node", "class", "signature", "text").mapInPandas(work, schema)
+    return found.dropDuplicates(["node"])
+
+
+def _survivors(a: np.ndarray, b: np.ndarray, needed: dict[int, int]) -> np.ndarray:
+    """Rows of signatures that stay similar enough batch after batch; ``b`` has as many rows or is a single one."""
+    alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
+    for n, least in needed.items():
+        batch = slice(n - BATCH, n)
+        matches += (a[alive, batch] == (b[batch] if b.ndim == 1 else b[alive, batch])).sum(axis=1)
+        stay = matches >= least
+        alive, matches = alive[stay], matches[stay]
+    return alive
 
 
-def _plausible(pairs: DataFrame, known: DataFrame, similarity: float, miss: float) -> DataFrame:
+def _plausible(pairs: DataFrame, known: DataFrame, needed: dict[int, int]) -> DataFrame:
     """Drops pairs once a batch of their signatures makes the similarity too unlikely."""
-    needed = least_matches(similarity, miss)
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, PERMUTATIONS) for c in ("a", "b"))
-            alive, matches = np.arange(len(batch)), np.zeros(len(batch), np.int64)
-            for n, least in needed.items():
-                matches += (a[alive, n - BATCH : n] == b[alive, n - BATCH : n]).sum(axis=1)
-                stay = matches >= least
-                alive, matches = alive[stay], matches[stay]
-            yield batch.iloc[alive][["src", "dst"]]
+            yield batch.iloc[_survivors(a, b, needed)][["src", "dst"]]
 
     a = known.select(F.col("node").alias("src"), F.col("signature").alias("a"))
     b = known.select(F.col("node").alias("dst"), F.col("signature").alias("b"))
