@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuetrace.llm import bpe, decontamination, language, near_duplicates, secrets, token_counts
+from venuetrace.llm import bpe, decontamination, embeddings, html_text, language, licenses, near_duplicates, secrets, token_counts
 from venuetrace.sources.tables import table_path
 
 
@@ -20,11 +20,21 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def license_paragraphs(spark: SparkSession, root: str) -> DataFrame:
+    """Every paragraph of the documents that states a licence, with its family."""
+    return licenses.find_licenses(read(spark, root, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups documents with a similarity of 0.8 or more by their runs of four words."""
     return near_duplicates.near_duplicates(read(spark, root, "documents"), size=4)
 
 
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups vectors of one label with a cosine of 0.93 or more."""
+    return embeddings.near_duplicate_vectors(read(spark, root, "embeddings"))
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document in a lower-casing vocabulary, and whether they exceed 2,048."""
     return token_counts.count_tokens(read(spark, root, "documents"), tokenizer("word_bpe_49k.json"))
@@ -45,6 +55,11 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return bpe.encode_and_decode(read(spark, root, "documents"), tokenizer("byte_bpe_50k.json"))
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(read(spark, root, "pages"))
+
+
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
     found = secrets.scan_secrets(read(spark, root, "documents"))
