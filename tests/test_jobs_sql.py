@@ -3,9 +3,10 @@
 import pytest
 
 from tests.conftest import assert_same_rows, duck_rows, scale_dir
-from venuetrace.plans import ingest, people, summaries
+from venuetrace.plans import ingest, people, questions, summaries
 
 JOBS = [
+    ("venue_visitors_by_sql", questions.venue_visitors_by_sql, questions.VENUE_VISITORS_SQL),
     ("stamp_local_time", ingest.stamp_local_time, ingest.STAMP_LOCAL_TIME_SQL),
     ("parse_event_times", ingest.parse_event_times, ingest.PARSE_EVENT_TIMES_SQL),
     ("ingest_visit_requests", ingest.ingest_visit_requests, ingest.INGEST_VISIT_REQUESTS_SQL),
@@ -53,3 +54,10 @@ JOBS = [
 def test_job_matches_sql(spark, data_root, scale, name, job, sql):
     root = scale_dir(data_root, scale)
     assert_same_rows(job(spark, root), duck_rows(root, sql))
+
+
+def test_values_in_a_question_are_only_data(spark, data_root):
+    root = scale_dir(data_root, "sf0.001")
+    assert questions.venue_visitors_by_sql(spark, root, values={"location": "x' OR '1'='1"}).count() == 0
+    found = questions.venue_visitors_by_sql(spark, root, "SELECT count(*) AS n FROM {cases} WHERE location = :v", {"v": "'"})
+    assert found.first().n == 0

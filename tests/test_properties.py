@@ -108,11 +108,10 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("broadcast_limit", [200_000, 0], ids=["broadcast", "salted"])
-def test_exposure_plan_has_no_product_udf_or_global_window(spark, data_root, broadcast_limit):
+def test_exposure_plan_has_no_product_udf_or_global_window(spark, data_root):
     root = scale_dir(data_root, "sf0.001")
     visits, cases_ = read_table(spark, root, "visits"), read_table(spark, root, "cases")
-    plan = _plan(exposure.exposures(visits, cases_, broadcast_limit=broadcast_limit))
+    plan = _plan(exposure.exposures(visits, cases_))
     for banned in ["CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "SinglePartition"]:
         assert banned not in plan
     assert "Window [row_number()" in plan and "[person_id#" in plan

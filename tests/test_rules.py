@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import bag, scale_dir
 from venuetrace.functions.numbering import number_rows, number_rows_by_range, number_rows_split
+from venuetrace.functions.times import valid_date_time
 from venuetrace.operators import exposure, history, identity, ingest, receipts
 from venuetrace.schemas import CASES, VISITS
 from venuetrace.sources.tables import read_table
@@ -99,41 +100,34 @@ def _expected_rows():
     return [(p, n, c, "Cafe A", case_ts[c], ts(i), ts(o)) for p, n, c, i, o in EXPECTED]
 
 
-@pytest.mark.parametrize(
-    "broadcast_limit,bucket_rows",
-    [(200_000, 1_000_000), (0, 1_000_000), (0, 2)],
-    ids=["broadcast", "salted", "salted-busy"],
-)
-def test_exposure_rule_on_hand_built_rows(spark, tables, broadcast_limit, bucket_rows):
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_exposure_rule_on_hand_built_rows(spark, tables, threshold):
     visits, cases = tables
-    found = exposure.exposures(
-        visits, cases, AS_OF, 14, broadcast_limit=broadcast_limit, bucket_rows=bucket_rows
-    )
-    assert found.columns == exposure.EXPOSURE_COLUMNS
-    assert bag(found.collect()) == bag(_expected_rows())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        found = exposure.exposures(visits, cases, AS_OF, 14)
+        assert found.columns == exposure.EXPOSURE_COLUMNS
+        assert bag(found.collect()) == bag(_expected_rows())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def test_busy_venue_days_get_buckets_by_size(spark, tables):
-    visits, cases = tables
-    events = visits.withColumn("event_date", F.to_date("event_ts"))
-    keys = cases.withColumn("event_date", F.to_date("case_ts"))
-    got = {(r.location, str(r.event_date)): r.buckets for r in exposure.venue_day_buckets(events, keys, 4).collect()}
-    # Cafe A holds 19 rows on 2024-03-20 (5 buckets of 4) and 2 on 2024-03-30 (not busy);
-    # the padded and lower-cased venues have no cases.
-    assert got == {("Cafe A", "2024-03-20"): 5}
-
-
-def test_fixed_salt_when_busy_days_are_many(spark, tables):
-    visits, cases = tables
-    events = visits.withColumn("event_date", F.to_date("event_ts"))
-    on_day = F.col("event_ts") <= F.col("case_ts")
-    plain, _ = exposure.join_events_to_cases(events, cases, on_day)
-    fixed, keys = exposure.join_events_to_cases(
-        events, cases, on_day, broadcast_limit=0, bucket_rows=1, hot_limit=0, salt_buckets=4
-    )
-    assert keys == ["location", "event_date", "salt"]
-    cols = ["seq", "person_id", "case_seq"]
-    assert bag(fixed.select(*cols).collect()) == bag(plain.select(*cols).collect())
+@pytest.mark.parametrize(
+    "date,time,valid",
+    [
+        ("2024-01-20", "10:15:00", True),
+        ("2024-01-20", "10:15:00\n", False),
+        ("2024-01-20\n", "10:15:00", False),
+        ("2024-02-30", "10:15:00", False),
+        ("2024-01-20", "24:00:00", False),
+        (" 2024-01-20", "10:15:00", False),
+        ("2024-01-20", None, False),
+    ],
+)
+def test_only_exact_date_and_time_text_is_valid(spark, date, time, valid):
+    row = spark.createDataFrame([(date, time)], "d string, t string").select(valid_date_time("d", "t").alias("valid"))
+    assert row.first().valid is valid
 
 
 def test_status_counts_and_monitoring(spark, tables):
@@ -148,14 +142,6 @@ def test_status_counts_and_monitoring(spark, tables):
     assert rows["P12"].exposure_count == 0
 
 
-def test_salted_join_equals_broadcast_on_tables(spark, data_root):
-    root = scale_dir(data_root, "sf0.001")
-    visits, cases = read_table(spark, root, "visits"), read_table(spark, root, "cases")
-    plain = exposure.exposures(visits, cases, AS_OF, 14)
-    salted = exposure.exposures(visits, cases, AS_OF, 14, broadcast_limit=0, bucket_rows=3)
-    assert bag(plain.collect()) == bag(salted.collect())
-
-
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_split_numbering_equals_window(spark, data_root, scale):
     visits = read_table(spark, scale_dir(data_root, scale), "visits")

@@ -5,13 +5,15 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, bag, duck_rows, scale_dir
-from venuetrace.operators import exposure, exposure_store, identity, ingest, registry
+from venuetrace.operators import exposure, exposure_store, identity, ingest, registry, storing
+from venuetrace.plans import ingest as ingest_plans
 from venuetrace.plans import stores
 from venuetrace.schemas import CASES, LOGINS, REGISTRATIONS, VISITS
-from venuetrace.sources.store import append_visits, read_visits
+from venuetrace.sources.store import REJECTED_STORE, append_visits, read_store, read_visits
 from venuetrace.sources.tables import read_table, read_table_stream
 from venuetrace.streaming import jobs as streams
 
@@ -59,10 +61,8 @@ def test_registry_merge_in_batches_with_replays(spark, data_root):
     regs = read_table(spark, root, "registrations")
     sliced = _split_by_seq(regs, 4).persist()
     out = tempfile.mkdtemp(prefix="registry-")
-    for i in [0, 1, 1, 2, 0, 3, 3]:
-        registry.merge_registrations(
-            spark, sliced.where(F.col("slice") == i).drop("slice"), out, f"slice-{i}", buckets=8
-        )
+    for i in [3, 1, 1, 2, 0, 3, 0]:  # late batches and replays
+        registry.merge_registrations(sliced.where(F.col("slice") == i).drop("slice"), out, f"slice-{i}")
     expected = identity.first_registration(regs).collect()
     assert_same_rows(registry.registry_view(spark, out), expected)
 
@@ -126,6 +126,67 @@ def test_visit_stream_restart_loses_and_repeats_nothing(spark, data_root):
     assert_same_rows(rejected, expected_rejects.collect())
 
 
+def test_streams_restart_after_a_crash_between_write_and_commit(spark, data_root, monkeypatch):
+    """The first run writes the accepted rows of a batch and then fails; a restart completes the batch in place."""
+    root = scale_dir(data_root, "odd")
+    jobs = {
+        "visit_requests": (streams.stream_visit_requests, ingest.ingest_visit_requests, VISITS.names),
+        "group_requests": (streams.stream_group_requests, ingest.ingest_group_requests, ["seq", "member_pos", "person_id"]),
+        "declarations": (streams.stream_declarations, ingest.ingest_declarations, CASES.names),
+    }
+    for table, (stream, batch, columns) in jobs.items():
+        work = tempfile.mkdtemp(prefix="crash-")
+
+        def run(checkpoint="checkpoint"):
+            query = stream(read_table_stream(spark, root, table), f"{work}/rows", f"{work}/rejected", f"{work}/{checkpoint}")
+            query.awaitTermination()
+
+        with monkeypatch.context() as patched:
+            patched.setattr(storing, "_quarantine", lambda *_: 1 / 0)
+            with pytest.raises(StreamingQueryException):
+                run()
+        run()
+        expected = bag(batch(read_table(spark, root, table)).select(*columns).collect())
+        stored = spark.read.parquet(f"{work}/rows").select(*columns)
+        assert bag(stored.collect()) == expected
+        run("another checkpoint")  # a second stream adds its own rows to the same table
+        assert bag(spark.read.parquet(f"{work}/rows").select(*columns).collect()) == expected + expected
+
+
+def test_a_half_written_batch_is_repaired(spark, data_root):
+    rows = read_table(spark, scale_dir(data_root, "odd"), "visits")
+    out = tempfile.mkdtemp(prefix="half-")
+    append_visits(rows.limit(20), out, "b")
+    append_visits(rows, out, "b")
+    assert_same_rows(read_visits(spark, out).select(*VISITS.names), rows.collect())
+
+
+def test_unrelated_visits_leave_the_exposure_evidence_alone(spark):
+    # Made-up people and venues.
+    out = tempfile.mkdtemp(prefix="evidence-")
+    day = lambda hour: dt.datetime(2024, 3, 20, hour)
+    stay = lambda seq, person, venue: [(seq, person, venue, day(9), "Check-in"), (seq + 1, person, venue, day(11), "Check-out")]
+    cases = spark.createDataFrame([(1, "Cafe A", day(10)), (2, "Cafe B", day(10))], CASES)
+    exposure_store.merge_batch(spark, out, "first", spark.createDataFrame(stay(10, "P1", "Cafe A"), VISITS), cases)
+    exposure_store.merge_batch(spark, out, "second", spark.createDataFrame(stay(20, "P2", "Cafe B"), VISITS))
+    evidence = spark.read.parquet(f"{out}/exposure_evidence").select("batch_id", "person_id").collect()
+    assert {tuple(r) for r in evidence} == {("first", "P1"), ("second", "P2")}
+    assert {(r.person_id, r.case_seq) for r in exposure_store.read_exposures(spark, out).collect()} == {("P1", 1), ("P2", 2)}
+
+
+def test_batch_ingest_stores_accepted_and_rejected_requests(spark, data_root):
+    root = scale_dir(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="ingest-")
+    for _ in range(2):
+        accepted = ingest_plans.ingest_visit_requests(spark, root, out)
+        ingest_plans.ingest_group_requests(spark, root, out)
+    rejected = read_store(spark, f"{out}/rejected", REJECTED_STORE).where("source = 'visit_requests'")
+    seqs = [r.seq for r in accepted.select("seq").union(rejected.select("seq")).collect()]
+    assert sorted(seqs) == sorted(r.seq for r in read_table(spark, root, "visit_requests").select("seq").distinct().collect())
+    receipts = spark.read.parquet(f"{out}/group_receipts").drop("batch_id")
+    assert_same_rows(receipts, ingest.group_receipts(read_table(spark, root, "group_requests")).collect())
+
+
 def test_login_stream_sees_a_back_dated_case_at_the_next_login(spark):
     # Made-up people, venue and requests.
     work = tempfile.mkdtemp(prefix="login-stream-")

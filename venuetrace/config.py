@@ -22,17 +22,9 @@ RPC_FAMILY_CHECK_OUT = "CheckOutFamily"
 # Default as-of instant of the exposure jobs, in local time.
 DEFAULT_AS_OF = "2024-03-25 12:00:00"
 
-# Recent-case tables with at most this many rows are broadcast to the visit scan;
-# larger ones are joined with a salted shuffle join instead.
+# Rosters and lists of IDs with at most this many rows are broadcast.
 BROADCAST_ROW_LIMIT = 200_000
 
-# In a shuffle join of visits to cases, a venue-day gets one salt bucket per this
-# many visit rows, so no task joins more than about this many rows of one venue-day.
-SALT_BUCKET_ROWS = 1_000_000
-
-# Salt buckets of every venue-day when the busy venue-days are too many to list.
-SALT_BUCKETS = 16
-
 # A key with more rows than this is too large for one task to number alone
 # (see ``number_rows_split``); its rows are spread over several tasks instead.
 HOT_KEY_ROWS = 2_000_000

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from venuetrace.config import LOCAL_OFFSET_HOURS
 
-# Shapes of typed date and time text: yyyy-MM-dd and HH:mm:ss with hour 00-23.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_TEXT_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+# Shapes of typed date and time text: yyyy-MM-dd and HH:mm:ss with hour 00-23, without a line break at the end.
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_TEXT_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def _col(c: Column | str) -> Column:

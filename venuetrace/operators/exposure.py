@@ -10,13 +10,11 @@ first-logged qualifying exit. Exposures are numbered per person in declaration
 order of the cases, and a case declared twice is reported twice.
 
 Plan: the visit log is scanned once, from the first day that can hold a recent
-case, and joined to the recent cases on venue and date. The case side is
-broadcast when its row count is proven small; otherwise both sides are
-shuffled on (venue, date, salt), where the salt splits each busy venue-day of
-the log into buckets by person, so a venue holding a large share of all
-visits is spread over many tasks. Per person and case, two aggregates (``min`` and
-``min_by`` on the log order) pick the evidence; they combine map-side, so only
-one partial row per person and case leaves each task.
+case, and joined to the recent cases on venue and date. Spark broadcasts the cases
+if they are small, and otherwise splits the partitions of busy venue-days when it
+sees their size. Per person and case, two aggregates (``min`` and ``min_by`` on the
+log order) pick the evidence; they combine before the shuffle, so only one partial
+row per person and case leaves each task.
 """
 
 from __future__ import annotations
@@ -27,17 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuetrace.config import (
-    BROADCAST_ROW_LIMIT,
     CHECK_IN,
     CHECK_OUT,
     DEFAULT_AS_OF,
     LOOKBACK_DAYS,
     MONITOR_DAYS,
-    SALT_BUCKET_ROWS,
-    SALT_BUCKETS,
 )
 from venuetrace.functions.numbering import number_rows
-from venuetrace.functions.sizing import has_at_most
 from venuetrace.functions.times import lookback_cutoff, ntz_literal, to_datetime
 
 EXPOSURE_COLUMNS = [
@@ -95,14 +89,9 @@ def venue_day_events(
     )
 
 
-def restrict_to_people(
-    df: DataFrame, people: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def restrict_to_people(df: DataFrame, people: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``person_id`` exactly equals one in ``people``."""
-    ids = people.select("person_id").distinct()
-    if has_at_most(ids, broadcast_limit):
-        ids = F.broadcast(ids)
-    return df.join(ids, "person_id", "left_semi")
+    return df.join(people.select("person_id").distinct(), "person_id", "left_semi")
 
 
 def _case_keys(cases: DataFrame) -> DataFrame:
@@ -114,72 +103,6 @@ def _case_keys(cases: DataFrame) -> DataFrame:
     )
 
 
-def venue_day_buckets(events: DataFrame, case_keys: DataFrame, bucket_rows: int = SALT_BUCKET_ROWS) -> DataFrame:
-    """Salt bucket counts for the venue-days with cases that hold many events.
-
-    Events are counted per venue and date (combined map-side, so a busy venue
-    adds no skew to this step). A venue-day with cases and more than
-    ``bucket_rows`` events gets ``ceil(events / bucket_rows)`` buckets; others
-    are absent and take one. There are at most ``events / bucket_rows`` rows.
-    """
-    load = events.groupBy("location", "event_date").agg(F.count(F.lit(1)).alias("events"))
-    days = case_keys.select("location", "event_date").distinct()
-    return (
-        load.where(F.col("events") > F.lit(bucket_rows))
-        .join(days, ["location", "event_date"], "left_semi")
-        .select(
-            "location",
-            "event_date",
-            F.ceil(F.col("events") / F.lit(bucket_rows)).cast("int").alias("buckets"),
-        )
-    )
-
-
-def join_events_to_cases(
-    events: DataFrame,
-    cases: DataFrame,
-    condition,
-    *,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
-    salt_buckets: int = SALT_BUCKETS,
-    bucket_rows: int = SALT_BUCKET_ROWS,
-    hot_limit: int = BROADCAST_ROW_LIMIT,
-) -> tuple[DataFrame, list[str]]:
-    """Joins event rows (with ``event_date``) to cases on venue and date.
-
-    Returns the joined rows and the join keys. A small case table is broadcast
-    (its size is checked first). A large one is shuffle-joined on venue, date
-    and a salt taken from ``person_id``: each venue-day's events are split into
-    buckets by person, and each case is copied once per bucket of its
-    venue-day, so a busy venue never lands in a single task. Busy venue-days
-    get buckets in proportion to their events (see ``venue_day_buckets``),
-    the rest one, so quiet venues copy no cases. If even the busy venue-days
-    are too many to broadcast, every venue-day gets ``salt_buckets``. Grouping
-    by the returned keys plus ``person_id`` reuses the join's partitioning and
-    adds no shuffle.
-    """
-    keyed = _case_keys(cases)
-    if has_at_most(keyed, broadcast_limit):
-        joined = events.join(F.broadcast(keyed), ["location", "event_date"]).where(condition)
-        return joined, ["location", "event_date"]
-    busy = venue_day_buckets(events, keyed, bucket_rows)
-    if has_at_most(busy, hot_limit):
-        busy = F.broadcast(busy)
-        events = events.join(busy, ["location", "event_date"], "left")
-        keyed = keyed.join(busy, ["location", "event_date"], "left")
-        buckets = F.coalesce(F.col("buckets"), F.lit(1))
-    else:
-        buckets = F.lit(salt_buckets)
-    salted_events = events.withColumn("salt", F.pmod(F.xxhash64("person_id"), buckets).cast("int"))
-    salted_cases = keyed.withColumn("salt", F.explode(F.sequence(F.lit(0), buckets - 1)))
-    joined = (
-        salted_events.drop("buckets")
-        .join(salted_cases.drop("buckets"), ["location", "event_date", "salt"])
-        .where(condition)
-    )
-    return joined, ["location", "event_date", "salt"]
-
-
 def _dated(visits: DataFrame) -> DataFrame:
     return visits.select(
         "seq",
@@ -191,14 +114,7 @@ def _dated(visits: DataFrame) -> DataFrame:
     )
 
 
-def exposure_evidence(
-    visits: DataFrame,
-    cases: DataFrame,
-    *,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
-    salt_buckets: int = SALT_BUCKETS,
-    bucket_rows: int = SALT_BUCKET_ROWS,
-) -> DataFrame:
+def exposure_evidence(visits: DataFrame, cases: DataFrame) -> DataFrame:
     """One row per person and case the person was exposed to, with evidence.
 
     No recency filter is applied here: pass the cases that count. Columns:
@@ -207,17 +123,10 @@ def exposure_evidence(
     """
     is_entry = (F.col("status") == F.lit(CHECK_IN)) & (F.col("event_ts") <= F.col("case_ts"))
     is_exit = (F.col("status") == F.lit(CHECK_OUT)) & (F.col("event_ts") >= F.col("case_ts"))
-    joined, keys = join_events_to_cases(
-        _dated(visits),
-        cases,
-        is_entry | is_exit,
-        broadcast_limit=broadcast_limit,
-        salt_buckets=salt_buckets,
-        bucket_rows=bucket_rows,
-    )
+    joined = _dated(visits).join(_case_keys(cases), ["location", "event_date"]).where(is_entry | is_exit)
     entry_seq = F.when(is_entry, F.col("seq"))
     exit_seq = F.when(is_exit, F.col("seq"))
-    picked = joined.groupBy(*keys, "person_id", "case_seq", "case_ts").agg(
+    picked = joined.groupBy("person_id", "case_seq", "location", "case_ts").agg(
         F.min(entry_seq).alias("in_seq"),
         F.min_by("event_ts", entry_seq).alias("check_in_ts"),
         F.min(exit_seq).alias("out_seq"),
@@ -239,10 +148,6 @@ def exposures(
     as_of=DEFAULT_AS_OF,
     days: int = LOOKBACK_DAYS,
     people: DataFrame | None = None,
-    *,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
-    salt_buckets: int = SALT_BUCKETS,
-    bucket_rows: int = SALT_BUCKET_ROWS,
 ) -> DataFrame:
     """Every exposure of every person (or of ``people``) to a recent case.
 
@@ -253,14 +158,8 @@ def exposures(
     cutoff = lookback_cutoff(as_of, days)
     log = visits_from(visits, cutoff.date())
     if people is not None:
-        log = restrict_to_people(log, people, broadcast_limit)
-    evidence = exposure_evidence(
-        log,
-        recent_cases(cases, as_of, days),
-        broadcast_limit=broadcast_limit,
-        salt_buckets=salt_buckets,
-        bucket_rows=bucket_rows,
-    )
+        log = restrict_to_people(log, people)
+    evidence = exposure_evidence(log, recent_cases(cases, as_of, days))
     return number_exposures(evidence).select(*EXPOSURE_COLUMNS)
 
 

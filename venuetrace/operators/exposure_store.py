@@ -1,20 +1,15 @@
 """A stored exposures table kept current as visit and case batches arrive.
 
-State lives in three tables under one folder, each written once per batch
-(see ``sources.store``): the visit log and the cases, partitioned by date, and
-the exposure evidence, partitioned by case date.
-
-An exposure depends only on the visits and cases of its own venue and date.
-So a batch can only change evidence on the calendar days it touches: the
-dates of its visit rows and of its cases (those not before the lookback
-cutoff). A merge re-derives the evidence of exactly those days, reading only
-those date partitions of the log and the cases, and adds it as the batch's
-evidence; every other day is left as it is. Logs and cases only grow, so a
-later derivation of a day covers every earlier one: its first qualifying entry
-and exit seqs are at most the earlier ones. Readers therefore combine the
-stored evidence per person and case with ``min`` over the seqs, which yields
-the latest derivation without rewriting any file. Replaying a batch finds it
-in place and changes nothing.
+State lives in three tables under one folder, each written in batches that can be
+replayed (see ``sources.store``): the visit log and the cases, partitioned by date,
+and the exposure evidence, partitioned by case date.
+
+An exposure depends only on the visits and cases of its own venue and date. So a
+merge derives again the evidence of just the venues and dates that its batch
+touches, and adds it as the batch's evidence. Logs and cases only grow, so a later
+derivation covers every earlier one: its first qualifying entry and exit seqs are
+at most the earlier ones. Readers therefore combine the stored evidence per person
+and case with ``min`` over the seqs, which yields the latest derivation.
 
 Numbering (``exposure_no``) depends on all of a person's rows, so it is
 computed when the table is read; it is a window over the stored evidence only,
@@ -23,6 +18,8 @@ never over the visit log.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -40,7 +37,6 @@ from venuetrace.sources.store import (
     BATCH_COLUMN,
     append_cases,
     append_visits,
-    batch_folder,
     read_cases,
     read_visits,
     write_batch,
@@ -78,39 +74,31 @@ def merge_batch(
     as_of=DEFAULT_AS_OF,
     days: int = LOOKBACK_DAYS,
 ) -> None:
-    """Adds a batch of visit rows and cases, then refreshes the days it touches.
-
-    Does nothing when batch ``batch_id`` was merged before.
-    """
+    """Adds a batch of visit rows and cases, then refreshes the venues and dates it touches."""
     visits_path, cases_path, evidence_path = _paths(root)
-    if path_exists(spark, batch_folder(evidence_path, batch_id)):
-        return
     touched = []
     if visit_rows is not None:
         append_visits(visit_rows, visits_path, batch_id)
-        touched.append(visit_rows.select(F.to_date("event_ts").alias("day")))
+        touched.append(visit_rows.select("location", F.to_date("event_ts").alias("case_date")))
     if case_rows is not None:
         append_cases(case_rows, cases_path, batch_id)
-        touched.append(case_rows.select(F.to_date("case_ts").alias("day")))
+        touched.append(case_rows.select("location", F.to_date("case_ts").alias("case_date")))
     if not touched:
         return
     cutoff_day = lookback_cutoff(as_of, days).date()
-    days_df = touched[0]
-    for t in touched[1:]:
-        days_df = days_df.unionByName(t)
+    places = reduce(DataFrame.unionByName, touched).where(F.col("case_date") >= F.lit(cutoff_day)).distinct()
     # The calendar days one batch touches: bounded by the span of dates, not by rows.
-    affected = [r.day for r in days_df.where(F.col("day") >= F.lit(cutoff_day)).distinct().collect()]
+    affected = [r.case_date for r in places.select("case_date").distinct().collect()]
     if not affected or not path_exists(spark, cases_path) or not path_exists(spark, visits_path):
         return
     log = read_visits(spark, visits_path).where(F.col("event_date").isin(affected))
-    cases = read_cases(spark, cases_path).where(F.col("case_date").isin(affected))
+    cases = read_cases(spark, cases_path).where(F.col("case_date").isin(affected)).join(places, ["location", "case_date"], "left_semi")
     evidence = exposure_evidence(log, recent_cases(cases, as_of, days))
     write_batch(
         evidence.withColumn("case_date", F.to_date("case_ts")),
         evidence_path,
         batch_id,
         ["case_date"],
-        spread_by="case_seq",
     )
 
 

@@ -39,13 +39,11 @@ def receipts(
         ingest_registrations(registrations),
         "register",
         F.lit(True),
-        F.format_string("Registration for %s (%s) successful.", _text("name"), _text("person_id")),
+        F.format_string("New in the registry: %s, ID %s.", _text("name"), _text("person_id")),
     )
 
     visits = visit_request_verdicts(visit_requests, offset_hours)
-    verb = F.when(F.col("rpc") == F.lit(RPC_CHECK_IN), F.lit("checked in to")).otherwise(
-        F.lit("checked out from")
-    )
+    verb = F.when(F.col("rpc") == F.lit(RPC_CHECK_IN), F.lit("entry")).otherwise(F.lit("exit"))
     visit_ok = F.col("reason").isNull()
     visit = _receipt(
         visits,
@@ -54,13 +52,13 @@ def receipts(
         F.when(
             visit_ok,
             F.format_string(
-                "Hello %s (%s), you have successfully %s %s on %s at %s.",
+                "Noted for %s, ID %s: %s, %s, %s %s.",
                 _text("name"), _text("person_id"), verb, _text("location"),
                 _text("date_text"), _text("time_text"),
             ),
         ).otherwise(
             F.format_string(
-                "Hello %s (%s), your request for %s on %s at %s was rejected: %s.",
+                "Not noted for %s, ID %s: %s, %s %s (%s).",
                 _text("name"), _text("person_id"), _text("location"),
                 _text("date_text"), _text("time_text"), F.col("reason"),
             )
@@ -76,11 +74,11 @@ def receipts(
         F.when(
             declare_ok,
             F.format_string(
-                "Case at %s on %s, %s declared.", _text("location"), _text("date_text"), _text("time_text")
+                "Case noted: %s, %s %s.", _text("location"), _text("date_text"), _text("time_text")
             ),
         ).otherwise(
             F.format_string(
-                "Declaration at %s on %s, %s was rejected: %s.",
+                "Case not noted: %s, %s %s (%s).",
                 _text("location"), _text("date_text"), _text("time_text"), F.col("reason"),
             )
         ),
@@ -93,9 +91,9 @@ def receipts(
         F.col("registered"),
         F.when(
             F.col("registered"),
-            F.format_string("Successfully logged in as %s (%s).", _text("name"), _text("person_id")),
+            F.format_string("Session open for %s, ID %s.", _text("name"), _text("person_id")),
         ).otherwise(
-            F.format_string("ID %s is not registered; please register to log in.", _text("person_id"))
+            F.format_string("No session: the registry has no ID %s.", _text("person_id"))
         ),
     )
 
@@ -104,8 +102,8 @@ def receipts(
         audit,
         "officer_login",
         F.col("accepted"),
-        F.when(F.col("accepted"), F.lit("Officer log-in successful.")).otherwise(
-            F.lit("Invalid officer log-in attempt; please try another ID and credential.")
+        F.when(F.col("accepted"), F.lit("Officer session open.")).otherwise(
+            F.lit("No officer session: ID and credential do not belong together.")
         ),
     )
     return register.unionByName(visit).unionByName(declare).unionByName(login).unionByName(officer)

@@ -1,92 +1,36 @@
 """A registry of first names per ID, kept current by merging registration batches.
 
-The registry answers, per ID, the first seq, the name given then and the
-number of distinct seqs. It is stored as partial summaries: every merged batch
-adds, per ID it holds, the summary of its seqs not counted before, and readers
-combine them (``min`` of first seqs, the name at that seq, ``sum`` of counts,
-``max`` of the last seqs). Batches arrive in seq order and may be split
-anywhere; a seq at or below an ID's last merged seq was counted before, so a
-later registration never replaces the first name and overlapping batches count
-each seq once. Each batch is written once (see ``sources.store``), so replaying
-it changes nothing and no file is rewritten.
-
-Summaries are partitioned by a hash bucket of the ID inside each batch, so a
-merge reads back only the buckets its batch touches.
+The registry answers, per ID, the first seq, the name given then and the number of
+distinct seqs. Every merged batch adds its distinct registrations, and readers
+reduce them per ID. So batches may be split anywhere, overlap, arrive late or be
+merged again: each seq counts once, and the smallest one names the person.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
-
-from venuetrace.sources.store import BATCH_COLUMN, batch_folder, read_store, write_batch
-from venuetrace.sources.tables import path_exists
 
-REGISTRY = StructType(
-    [
-        StructField("person_id", StringType(), True),
-        StructField("first_seq", LongType(), True),
-        StructField("name", StringType(), True),
-        StructField("registrations", LongType(), True),
-        StructField("last_seq", LongType(), True),
-        StructField("bucket", IntegerType(), True),
-        StructField(BATCH_COLUMN, StringType(), True),
-    ]
-)
+from venuetrace.operators.storing import store_registrations
+from venuetrace.sources.store import read_people
 
 REGISTRY_COLUMNS = ["person_id", "first_seq", "name", "registrations"]
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("person_id"), F.lit(buckets)).cast("int")
-
-
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    """The stored partial summaries, one row per ID and batch."""
-    return read_store(spark, path, REGISTRY)
-
-
-def combine(summaries: DataFrame) -> DataFrame:
-    """Per ID: first seq, its name, distinct seqs counted and last seq merged."""
-    return summaries.groupBy("person_id").agg(
-        F.min("first_seq").alias("first_seq"),
-        F.min_by("name", "first_seq").alias("name"),
-        F.sum("registrations").cast("long").alias("registrations"),
-        F.max("last_seq").alias("last_seq"),
-    )
-
-
-def merge_registrations(
-    spark: SparkSession, batch: DataFrame, path: str, batch_id: str, buckets: int = 64
-) -> bool:
-    """Merges one batch of registrations into the registry at ``path``.
-
-    Returns False when batch ``batch_id`` was merged before (nothing is done).
-    """
-    if path_exists(spark, batch_folder(path, batch_id)):
-        return False
-    rows = batch.select("seq", "person_id", "name").withColumn("bucket", _bucket(buckets))
-    fresh = rows
-    if path_exists(spark, path):
-        stored = (
-            read_registry(spark, path)
-            .join(rows.select("bucket").distinct(), "bucket", "left_semi")
-            .join(rows.select("person_id").distinct(), "person_id", "left_semi")
-        )
-        seen = combine(stored).select("person_id", "last_seq")
-        fresh = rows.join(seen, "person_id", "left").where(
-            F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))
-        )
-    summary = fresh.groupBy("person_id", "bucket").agg(
-        F.min("seq").alias("first_seq"),
-        F.min_by("name", "seq").alias("name"),
-        F.count_distinct("seq").alias("registrations"),
-        F.max("seq").alias("last_seq"),
-    )
-    return write_batch(summary, path, batch_id, ["bucket"], spread_by="first_seq")
+def merge_registrations(batch: DataFrame, path: str, batch_id: str) -> None:
+    """Merges one batch of registrations into the registry at ``path``; merging it again changes nothing."""
+    store_registrations(batch, path, batch_id)
 
 
 def registry_view(spark: SparkSession, path: str) -> DataFrame:
     """The registry as readers see it: person_id, first_seq, name, registrations."""
-    return combine(read_registry(spark, path)).select(*REGISTRY_COLUMNS)
+    return (
+        read_people(spark, path)
+        .groupBy("person_id")
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.min_by("name", "seq").alias("name"),
+            F.count_distinct("seq").alias("registrations"),
+        )
+        .select(*REGISTRY_COLUMNS)
+    )

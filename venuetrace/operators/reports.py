@@ -17,11 +17,11 @@ from venuetrace.operators.exposure import exposure_summary
 
 REPORT_COLUMNS = ["person_id", "line_no", "text"]
 
-HISTORY_HEADING = "Your location history:"
-NO_HISTORY = "No location history: you have not checked in or out anywhere yet."
-EXPOSURE_HEADING = "Possible exposure at the following places:"
-EXPOSURE_COLUMNS_HEADING = "No. Location Date Check-in Check-out"
-NO_EXPOSURE = "No exposure to any recent case."
+HISTORY_HEADING = "Events logged under this ID, first logged first"
+NO_HISTORY = "There is no location history under this ID."
+EXPOSURE_HEADING = "Stays that overlap a declared case"
+EXPOSURE_COLUMNS_HEADING = "number, venue, date, entry, exit"
+NO_EXPOSURE = "There is no exposure to report."
 
 
 def _line(key_cols: list[str], line_no, text) -> list:

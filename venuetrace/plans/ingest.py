@@ -1,12 +1,21 @@
-"""Ingest jobs over the request tables in a folder (batch form)."""
+"""Ingest jobs over the request tables in a folder (batch form).
+
+Jobs that store rows write them as one batch below ``out``, by default a fresh folder
+under the session's shared checkpoint folder. Streams given the same folders feed
+the same tables.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuetrace.operators import exports as export_ops
 from venuetrace.operators import ingest as ops
+from venuetrace.operators import storing
 from venuetrace.operators.receipts import receipts as receipts_op
+from venuetrace.schemas import CASES, VISITS
+from venuetrace.sources.store import BATCH_COLUMN, read_cases, read_people, read_visits
 from venuetrace.sources.tables import read_table
 from venuetrace.sources.workspace import new_run_folder
 
@@ -20,28 +29,46 @@ def parse_event_times(spark: SparkSession, root: str) -> DataFrame:
     return ops.parse_event_times(read_table(spark, root, "visit_requests"))
 
 
-def ingest_visit_requests(spark: SparkSession, root: str) -> DataFrame:
-    return ops.ingest_visit_requests(read_table(spark, root, "visit_requests"))
+def ingest_visit_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores the visit requests under ``out`` and returns the visit rows as stored."""
+    out = out or new_run_folder(spark, "stored")
+    storing.store_visit_requests(read_table(spark, root, "visit_requests"), f"{out}/visits", f"{out}/rejected", "visit_requests")
+    return _stored(read_visits(spark, f"{out}/visits"), "visit_requests").select(*VISITS.names)
 
 
 def expand_groups(spark: SparkSession, root: str) -> DataFrame:
     return ops.expand_groups(read_table(spark, root, "group_requests"))
 
 
-def ingest_group_requests(spark: SparkSession, root: str) -> DataFrame:
-    return ops.ingest_group_requests(read_table(spark, root, "group_requests"))
+def ingest_group_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores the family requests and their receipts under ``out`` and returns the visit rows as stored."""
+    out = out or new_run_folder(spark, "stored")
+    groups = read_table(spark, root, "group_requests")
+    storing.store_group_requests(groups, f"{out}/visits", f"{out}/rejected", "group_requests", f"{out}/group_receipts")
+    rows = _stored(read_visits(spark, f"{out}/visits"), "group_requests")
+    return rows.select("seq", "member_pos", "person_id", "location", "event_ts", "status")
 
 
 def group_receipts(spark: SparkSession, root: str) -> DataFrame:
     return ops.group_receipts(read_table(spark, root, "group_requests"))
 
 
-def ingest_declarations(spark: SparkSession, root: str) -> DataFrame:
-    return ops.ingest_declarations(read_table(spark, root, "declarations"))
+def ingest_declarations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores the declarations under ``out`` and returns the cases as stored."""
+    out = out or new_run_folder(spark, "stored")
+    storing.store_declarations(read_table(spark, root, "declarations"), f"{out}/cases", f"{out}/rejected", "declarations")
+    return _stored(read_cases(spark, f"{out}/cases"), "declarations").select(*CASES.names)
+
+
+def ingest_registrations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores the registrations under ``out`` and returns them as stored."""
+    out = out or new_run_folder(spark, "stored")
+    storing.store_registrations(read_table(spark, root, "registrations"), f"{out}/people", "registrations")
+    return _stored(read_people(spark, f"{out}/people"), "registrations").select("seq", "person_id", "name")
 
 
-def ingest_registrations(spark: SparkSession, root: str) -> DataFrame:
-    return ops.ingest_registrations(read_table(spark, root, "registrations"))
+def _stored(table: DataFrame, batch_id: str) -> DataFrame:
+    return table.where(F.col(BATCH_COLUMN) == batch_id)
 
 
 def rejected_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -128,13 +128,13 @@ WHERE l.person_id IN (SELECT person_id FROM registrations)
 HISTORY_REPORT_SQL = f"""
 WITH p AS (SELECT DISTINCT person_id FROM registrations),
 h AS (SELECT * FROM ({NUMBERED_HISTORY_SQL}) WHERE person_id IN (SELECT person_id FROM p))
-SELECT person_id, 1 AS line_no, 'Your location history:' AS text FROM h WHERE line_no = 1
+SELECT person_id, 1 AS line_no, 'Events logged under this ID, first logged first' AS text FROM h WHERE line_no = 1
 UNION ALL
 SELECT person_id, line_no + 1,
        format('{{}}) {{}} {{}} {{}} {{}}', line_no, strftime(event_ts, '%Y-%m-%d'), strftime(event_ts, '%H:%M:%S'),
               location, status)
 FROM h
 UNION ALL
-SELECT person_id, 1, 'No location history: you have not checked in or out anywhere yet.'
+SELECT person_id, 1, 'There is no location history under this ID.'
 FROM p WHERE person_id NOT IN (SELECT person_id FROM h)
 """

@@ -8,11 +8,11 @@ checkpoint folder. It returns the written table as readers see it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuetrace.config import DEFAULT_AS_OF, LOOKBACK_DAYS
 from venuetrace.operators import exposure_store, ingest, registry
-from venuetrace.operators.identity import verify_officers
-from venuetrace.schemas import VISITS
+from venuetrace.schemas import LOGIN_ALERTS, OFFICER_AUDIT, VISITS
 from venuetrace.sources.store import (
     append_visits,
     read_cases,
@@ -40,14 +40,20 @@ def append_visits_idempotent(spark: SparkSession, root: str, out: str | None = N
     replaces the same two batches and leaves the table unchanged."""
     out = out or new_run_folder(spark, "visit_log")
     append_visits(read_table(spark, root, "visits"), out, "visits")
-    append_visits(ingest.ingest_visit_requests(read_table(spark, root, "visit_requests")), out, "visit_requests")
+    accepted = ingest.ingest_visit_requests(read_table(spark, root, "visit_requests"))
+    for _ in range(2):
+        append_visits(accepted, out, "visit_requests")
     return read_visits(spark, out).select(*VISITS.names)
 
 
 def upsert_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merges the registrations table into a registry of first names per ID."""
+    """Merges the registrations table, in two batches and the first one again, into a registry of first names per ID."""
     out = out or new_run_folder(spark, "registry")
-    registry.merge_registrations(spark, read_table(spark, root, "registrations"), out, "registrations")
+    registrations = read_table(spark, root, "registrations")
+    middle = registrations.agg(F.percentile_approx("seq", 0.5)).first()[0] or 0
+    batches = {"early": registrations.where(F.col("seq") <= middle), "late": registrations.where(F.col("seq") > middle)}
+    for name in ("early", "late", "early"):
+        registry.merge_registrations(batches[name], out, name)
     return registry.registry_view(spark, out)
 
 
@@ -135,10 +141,7 @@ def stream_officer_audit(spark: SparkSession, root: str, out: str | None = None)
             f"{out}/audit", f"{out}/checkpoint",
         )
     )
-    schema = verify_officers(
-        read_table(spark, root, "officer_attempts"), read_table(spark, root, "officers")
-    ).schema
-    return read_store(spark, f"{out}/audit", schema.add("batch_id", "string")).drop("batch_id")
+    return read_store(spark, f"{out}/audit", OFFICER_AUDIT).select(*OFFICER_AUDIT.names)
 
 
 def stream_login_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -153,9 +156,7 @@ def stream_login_alerts(spark: SparkSession, root: str, out: str | None = None)
             read_table_stream(spark, root, "logins"), tables, f"{out}/alerts", f"{out}/checkpoint"
         )
     )
-    return spark.read.parquet(f"{out}/alerts").drop("batch_id").select(
-        "login_seq", "person_id", "exposure_no", "case_seq", "location", "case_ts", "check_in_ts", "check_out_ts"
-    )
+    return read_store(spark, f"{out}/alerts", LOGIN_ALERTS).select(*LOGIN_ALERTS.names)
 
 
 # DuckDB SQL over the same tables: each stored or streamed table equals a batch answer.

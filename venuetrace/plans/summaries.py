@@ -120,8 +120,8 @@ WITH e AS ({EXPOSURES_SQL}),
 p AS (SELECT DISTINCT person_id FROM registrations),
 pe AS (SELECT e.* FROM e WHERE person_id IN (SELECT person_id FROM p)),
 s AS (SELECT person_id, count(*) AS n, max(CAST(case_ts AS DATE)) AS latest FROM pe GROUP BY person_id)
-SELECT person_id, 1 AS line_no, 'Possible exposure at the following places:' AS text FROM s
-UNION ALL SELECT person_id, 2, 'No. Location Date Check-in Check-out' FROM s
+SELECT person_id, 1 AS line_no, 'Stays that overlap a declared case' AS text FROM s
+UNION ALL SELECT person_id, 2, 'number, venue, date, entry, exit' FROM s
 UNION ALL
 SELECT person_id, exposure_no + 2,
        format('{{}}) {{}} {{}} {{}} {{}}', exposure_no, location, strftime(case_ts, '%Y-%m-%d'),
@@ -133,7 +133,7 @@ SELECT person_id, n + 3,
               strftime(latest, '%Y-%m-%d'), strftime(latest + INTERVAL 14 DAY, '%Y-%m-%d'))
 FROM s
 UNION ALL
-SELECT person_id, 1, 'No exposure to any recent case.' FROM p WHERE person_id NOT IN (SELECT person_id FROM s)
+SELECT person_id, 1, 'There is no exposure to report.' FROM p WHERE person_id NOT IN (SELECT person_id FROM s)
 """
 
 NEW_EXPOSURES_FROM_DECLARATIONS_SQL = f"""
@@ -209,8 +209,8 @@ FROM r GROUP BY normalized HAVING count(*) >= 2
 
 LOGIN_EXPOSURE_REPORT_SQL = _LOGIN_ALERTS_BODY + """,
 s AS (SELECT login_seq, person_id, count(*) AS n, max(CAST(case_ts AS DATE)) AS latest FROM alerts GROUP BY ALL)
-SELECT login_seq, person_id, 1 AS line_no, 'Possible exposure at the following places:' AS text FROM s
-UNION ALL SELECT login_seq, person_id, 2, 'No. Location Date Check-in Check-out' FROM s
+SELECT login_seq, person_id, 1 AS line_no, 'Stays that overlap a declared case' AS text FROM s
+UNION ALL SELECT login_seq, person_id, 2, 'number, venue, date, entry, exit' FROM s
 UNION ALL
 SELECT login_seq, person_id, exposure_no + 2,
        format('{}) {} {} {} {}', exposure_no, location, strftime(case_ts, '%Y-%m-%d'),
@@ -222,7 +222,7 @@ SELECT login_seq, person_id, n + 3,
               strftime(latest, '%Y-%m-%d'), strftime(latest + INTERVAL 14 DAY, '%Y-%m-%d'))
 FROM s
 UNION ALL
-SELECT login_seq, person_id, 1, 'No exposure to any recent case.' FROM ok
+SELECT login_seq, person_id, 1, 'There is no exposure to report.' FROM ok
 WHERE login_seq NOT IN (SELECT login_seq FROM s)
 """
 

@@ -114,14 +114,11 @@ EXPOSURES = _struct(
     ("check_out_ts", TimestampNTZType()),
 )
 
-__all__ = [
-    "ArrayType",
-    "BooleanType",
-    "DateType",
-    "IntegerType",
-    "LongType",
-    "StringType",
-    "StructType",
-    "TimestampNTZType",
-    "TABLES",
-]
+OFFICER_AUDIT = _struct(
+    ("seq", LongType()),
+    ("officer_id", StringType()),
+    ("attempt_utc", TimestampNTZType()),
+    ("accepted", BooleanType()),
+)
+
+LOGIN_ALERTS = _struct(("login_seq", LongType()), *((f.name, f.dataType) for f in EXPOSURES.fields))

@@ -1,28 +1,22 @@
-"""Stored tables written in batches, idempotently.
-
-Every write names its batch. A batch is the folder ``batch_id=<id>`` under the
-table's folder (with date partitions inside it for the log tables), so readers
-see ``batch_id`` as a partition column and prune on the dates. A batch is
-written once: it goes to a hidden folder of its own first (readers skip names
-starting with ``_``) and is then renamed into place, so on file systems with
-atomic rename readers see a batch whole or not at all. A batch that is already
-in place is not written again, so replaying it adds no rows and no file is
-ever deleted. Batch jobs and streaming micro-batches (whose batch id names the
-stream's epoch) write the same tables the same way, and plain Parquet readers,
-batch or streaming, read them.
+"""Stored tables written in batches that can be replayed.
+
+Every write names its batch, and the batch is a partition of the table
+(``batch_id=<id>``, with date partitions inside it for the log tables). Spark's own
+writer replaces the partitions that a batch writes and leaves all others alone. So
+a batch that is written again, after a crash in the middle of it for example, ends
+up whole and in place once. Batch jobs and streams write the same tables the same
+way, and plain Parquet readers, batch or streaming, read them.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from venuetrace.schemas import CASES, REGISTRATIONS, VISITS
-from venuetrace.sources.tables import move_path, path_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -42,44 +36,33 @@ CASE_STORE = StructType(
     + [StructField("case_date", DateType(), True), StructField(BATCH_COLUMN, StringType(), True)]
 )
 
+REJECTED_STORE = StructType(
+    [
+        StructField("source", StringType(), True),
+        StructField("seq", LongType(), True),
+        StructField("reason", StringType(), True),
+        StructField(BATCH_COLUMN, StringType(), True),
+    ]
+)
+
 PEOPLE_STORE = StructType(
     [f for f in REGISTRATIONS.fields if f.name != "received_utc"]
     + [StructField(BATCH_COLUMN, StringType(), True)]
 )
 
 
-def batch_folder(path: str, batch_id: str) -> str:
-    """The folder holding batch ``batch_id`` of the table at ``path``."""
-    return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+def write_batch(df: DataFrame, path: str, batch_id: str, partition_by: Sequence[str] = ()) -> None:
+    """Writes ``df`` as batch ``batch_id`` of the table at ``path``, replacing that batch's rows.
 
-
-def write_batch(
-    df: DataFrame,
-    path: str,
-    batch_id: str,
-    partition_by: Sequence[str] = (),
-    spread_by: str = "seq",
-) -> bool:
-    """Writes ``df`` as batch ``batch_id`` of the table at ``path``, once.
-
-    Returns False, writing nothing, when the batch is already in place. With
-    partitions (dates), rows are first range-partitioned on (partition,
-    ``spread_by``): each write task then covers a run of consecutive dates, so
-    a batch leaves few files per date, while a date holding many rows still
-    spreads over several tasks.
+    With partitions (dates), rows are gathered by partition first, so a batch
+    leaves few files per date, while a date that holds many rows still spreads over
+    several tasks.
     """
-    spark = df.sparkSession
-    target = batch_folder(path, batch_id)
-    if path_exists(spark, target):
-        return False
-    attempt = f"{path.rstrip('/')}/_attempts/{uuid.uuid4().hex}"
-    if partition_by:
-        df = df.repartitionByRange(*partition_by, spread_by)
-    writer = df.write.mode("errorifexists")
+    rows = df.withColumn(BATCH_COLUMN, F.lit(batch_id))
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(attempt)
-    return move_path(spark, attempt, target)
+        rows = rows.hint("rebalance", *map(F.col, partition_by))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BATCH_COLUMN, *partition_by).parquet(path)
 
 
 def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

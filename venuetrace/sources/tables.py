@@ -56,15 +56,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def move_path(spark: SparkSession, source: str, target: str) -> bool:
-    """Renames ``source`` to ``target`` (which must not exist); False if the file system refused."""
-    fs, src = _hadoop_path(spark, source)
-    _, dst = _hadoop_path(spark, target)
-    if fs.exists(dst):
-        return False
-    return bool(fs.rename(src, dst))
-
-
 def _is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = _hadoop_path(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

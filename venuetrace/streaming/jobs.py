@@ -1,49 +1,47 @@
 """Streaming jobs: each takes a streaming DataFrame and output paths, and
-returns the started ``StreamingQuery``."""
+returns the started ``StreamingQuery``.
+
+Every micro-batch is written under a name made of the stream's own id, which its
+checkpoint keeps, and the number of the batch. After a crash the same batch is
+written again in its place, and two streams never share a name, so several can
+feed one table.
+"""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from venuetrace.operators import ingest
+from venuetrace.operators import storing
 from venuetrace.operators.identity import verify_officers
 from venuetrace.operators.logins import login_exposure_alerts
-from venuetrace.sources.store import append_cases, append_people, append_visits, write_batch
+from venuetrace.sources.store import write_batch
 
 
-def _start(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    available_now: bool,
-    name: str | None,
-) -> StreamingQuery:
+def _start(stream: DataFrame, store: Callable[[DataFrame, str], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Starts a stream that hands each micro-batch to ``store`` with the name to write it under."""
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        metadata = batch.sparkSession.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+        batch = batch.persist()
+        store(batch, f"stream-{json.loads(metadata)['id']}-{epoch}")
+        batch.unpersist()
+
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _quarantine(verdicts: DataFrame, source: str, path: str, batch_id: str) -> None:
-    rejected = verdicts.where(F.col("reason").isNotNull()).select(
-        F.lit(source).alias("source"), "seq", "reason"
-    )
-    write_batch(rejected, path, batch_id)
-
-
 def stream_visit_requests(
     requests: DataFrame,
     visits_path: str,
     quarantine_path: str,
     checkpoint: str,
     *,
-    stream_name: str = "visit_requests",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Ingests single check-in and check-out requests into the visit log.
@@ -53,14 +51,8 @@ def stream_visit_requests(
     the checkpoint.
     """
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"{stream_name}-{epoch}"
-        verdicts = ingest.visit_request_verdicts(batch).persist()
-        append_visits(ingest.accepted_visits(verdicts), visits_path, batch_id)
-        _quarantine(verdicts, "visit_requests", quarantine_path, batch_id)
-        verdicts.unpersist()
-
-    return _start(requests.dropDuplicates(["seq"]), handle, checkpoint, available_now, None)
+    store = lambda batch, name: storing.store_visit_requests(batch, visits_path, quarantine_path, name)
+    return _start(requests.dropDuplicates(["seq"]), store, checkpoint, available_now)
 
 
 def stream_group_requests(
@@ -69,19 +61,12 @@ def stream_group_requests(
     quarantine_path: str,
     checkpoint: str,
     *,
-    stream_name: str = "group_requests",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Ingests family requests, one visit row per person, into the visit log."""
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"{stream_name}-{epoch}"
-        batch = batch.persist()
-        append_visits(ingest.ingest_group_requests(batch), visits_path, batch_id)
-        _quarantine(ingest.group_request_verdicts(batch), "group_requests", quarantine_path, batch_id)
-        batch.unpersist()
-
-    return _start(groups, handle, checkpoint, available_now, None)
+    store = lambda batch, name: storing.store_group_requests(batch, visits_path, quarantine_path, name)
+    return _start(groups, store, checkpoint, available_now)
 
 
 def stream_declarations(
@@ -90,19 +75,12 @@ def stream_declarations(
     quarantine_path: str,
     checkpoint: str,
     *,
-    stream_name: str = "declarations",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Ingests case declarations into the cases table; repeated declarations stay."""
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        batch_id = f"{stream_name}-{epoch}"
-        verdicts = ingest.declaration_verdicts(batch).persist()
-        append_cases(verdicts.where(F.col("reason").isNull()).select("seq", "location", "case_ts"), cases_path, batch_id)
-        _quarantine(verdicts, "declarations", quarantine_path, batch_id)
-        verdicts.unpersist()
-
-    return _start(declarations, handle, checkpoint, available_now, None)
+    store = lambda batch, name: storing.store_declarations(batch, cases_path, quarantine_path, name)
+    return _start(declarations, store, checkpoint, available_now)
 
 
 def stream_registrations(
@@ -110,15 +88,12 @@ def stream_registrations(
     people_path: str,
     checkpoint: str,
     *,
-    stream_name: str = "registrations",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Appends registrations to the people registry, each seq once."""
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        append_people(batch, people_path, f"{stream_name}-{epoch}")
-
-    return _start(registrations.dropDuplicates(["seq"]), handle, checkpoint, available_now, None)
+    store = lambda batch, name: storing.store_registrations(batch, people_path, name)
+    return _start(registrations.dropDuplicates(["seq"]), store, checkpoint, available_now)
 
 
 def stream_officer_audit(
@@ -127,15 +102,12 @@ def stream_officer_audit(
     audit_path: str,
     checkpoint: str,
     *,
-    stream_name: str = "officer_attempts",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Audits officer log-in attempts against the roster as it stands per batch."""
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        write_batch(verify_officers(batch, load_officers()), audit_path, f"{stream_name}-{epoch}")
-
-    return _start(attempts, handle, checkpoint, available_now, None)
+    store = lambda batch, name: write_batch(verify_officers(batch, load_officers()), audit_path, name)
+    return _start(attempts, store, checkpoint, available_now)
 
 
 def stream_login_alerts(
@@ -144,7 +116,6 @@ def stream_login_alerts(
     alerts_path: str,
     checkpoint: str,
     *,
-    stream_name: str = "logins",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Runs the exposure check for every successful login as it arrives.
@@ -154,9 +125,5 @@ def stream_login_alerts(
     back-dated case shows at the next login.
     """
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        registrations, visits, cases = load_tables()
-        alerts = login_exposure_alerts(batch, registrations, visits, cases)
-        write_batch(alerts, alerts_path, f"{stream_name}-{epoch}")
-
-    return _start(logins, handle, checkpoint, available_now, None)
+    store = lambda batch, name: write_batch(login_exposure_alerts(batch, *load_tables()), alerts_path, name)
+    return _start(logins, store, checkpoint, available_now)
