@@ -194,27 +194,31 @@ def stays_covering_cases(
 ) -> DataFrame:
     """Entry and exit pairs whose closed interval holds a recent case.
 
-    Entries at or before and exits at or after each case are found separately
-    (each one a join of the log to the cases) and then paired per person and
-    case, so pairs that cover no case are never built.
+    The log is read once. The entries at or before a case and the exits at or after
+    it meet per person and case, where they are few, so pairs that cover no case
+    are never built. Repeated log rows give one pair.
     """
     cutoff = lookback_cutoff(as_of, days)
-    log = _dated(visits_from(visits, cutoff.date())).distinct()
-    rc = recent_cases(cases, as_of, days)
+    log = _dated(visits_from(visits, cutoff.date()))
     before = (F.col("status") == F.lit(CHECK_IN)) & (F.col("event_ts") <= F.col("case_ts"))
     after = (F.col("status") == F.lit(CHECK_OUT)) & (F.col("event_ts") >= F.col("case_ts"))
-    ins, _ = join_events_to_cases(log, rc, before)
-    outs, _ = join_events_to_cases(log, rc, after)
-    ins = ins.select(
-        "person_id", "location", "event_date", "case_seq", "case_ts",
-        F.col("seq").alias("in_seq"), F.col("event_ts").alias("check_in_ts"),
+    joined = log.join(_case_keys(recent_cases(cases, as_of, days)), ["location", "event_date"]).where(before | after)
+    event = F.struct("seq", "event_ts")
+    met = joined.groupBy("person_id", "location", "event_date", "case_seq", "case_ts").agg(
+        F.collect_set(F.when(before, event)).alias("entries"), F.collect_set(F.when(after, event)).alias("exits")
     )
-    outs = outs.select(
-        "person_id", "location", "event_date", "case_seq",
-        F.col("seq").alias("out_seq"), F.col("event_ts").alias("check_out_ts"),
+    pairs = met.withColumn("entry", F.explode("entries")).withColumn("exit", F.explode("exits"))
+    return pairs.select(
+        "person_id",
+        "location",
+        "event_date",
+        F.col("entry.seq").alias("in_seq"),
+        F.col("entry.event_ts").alias("check_in_ts"),
+        F.col("exit.seq").alias("out_seq"),
+        F.col("exit.event_ts").alias("check_out_ts"),
+        "case_seq",
+        "case_ts",
     )
-    paired = ins.join(outs, ["person_id", "location", "event_date", "case_seq"])
-    return paired.select(*STAY_COLUMNS, "case_seq", "case_ts")
 
 
 def exposure_summary(exposure_rows: DataFrame, key: str = "person_id", monitor_days: int = MONITOR_DAYS) -> DataFrame:

@@ -9,8 +9,6 @@ UTC wall time for columns ending in ``_utc``.
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
-    DateType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
