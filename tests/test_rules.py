@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import bag, scale_dir
-from venuetrace.functions.numbering import number_rows, number_rows_by_range, number_rows_split
+from venuetrace.functions.numbering import number_rows, number_rows_in_blocks
 from venuetrace.functions.times import valid_date_time
 from venuetrace.operators import exposure, history, identity, ingest, receipts
 from venuetrace.schemas import CASES, VISITS
@@ -143,15 +143,14 @@ def test_status_counts_and_monitoring(spark, tables):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_split_numbering_equals_window(spark, data_root, scale):
+def test_numbering_in_blocks_equals_window(spark, data_root, scale):
     visits = read_table(spark, scale_dir(data_root, scale), "visits")
     cols = ["person_id", "seq", "line_no"]
     plain = bag(number_rows(visits, "person_id", "seq", "line_no").select(*cols).collect())
-    # A threshold of 5 rows makes every frequent visitor a hot key.
-    split = number_rows_split(visits, "person_id", "seq", "line_no", hot_rows=5)
-    ranged = number_rows_by_range(visits, "person_id", "seq", "line_no", broadcast_runs=False)
-    assert bag(split.select(*cols).collect()) == plain
-    assert bag(ranged.select(*cols).collect()) == plain
+    # The small block spreads every frequent visitor over many blocks; the large one holds the whole log.
+    for block in (50, 10**9):
+        split = number_rows_in_blocks(visits, "person_id", "seq", "line_no", block=block)
+        assert bag(split.select(*cols).collect()) == plain
     assert sorted(split.columns) == sorted(visits.columns + ["line_no"])
 
 
@@ -159,8 +158,12 @@ def test_hot_key_spread_over_tasks_is_numbered_without_gaps(spark):
     # One made-up person holds most rows, with ties on seq.
     rows = [(i // 2, "HOT", "V", dt.datetime(2024, 1, 1), IN) for i in range(3000)]
     rows += [(i, f"C{i % 7}", "V", dt.datetime(2024, 1, 1), OUT) for i in range(70)]
+    # Rows without a person or a request number are numbered too.
+    rows += [(i if i % 3 else None, None, "V", dt.datetime(2024, 1, 1), OUT) for i in range(300)]
     df = spark.createDataFrame(rows, VISITS).repartition(6)
-    numbered = history.numbered_history(df, hot_rows=100)
+    numbered = history.numbered_history(df, block=100)
+    nobody = sorted(r.line_no for r in numbered.where("person_id IS NULL").collect())
+    assert nobody == list(range(1, 301))
     hot = sorted((r.line_no, r.seq) for r in numbered.where(F.col("person_id") == "HOT").collect())
     assert [n for n, _ in hot] == list(range(1, 3001))
     assert [s for _, s in hot] == sorted(s for _, s in hot)

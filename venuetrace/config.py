@@ -25,6 +25,6 @@ DEFAULT_AS_OF = "2024-03-25 12:00:00"
 # Rosters and lists of IDs with at most this many rows are broadcast.
 BROADCAST_ROW_LIMIT = 200_000
 
-# A key with more rows than this is too large for one task to number alone
-# (see ``number_rows_split``); its rows are spread over several tasks instead.
-HOT_KEY_ROWS = 2_000_000
+# History lines are numbered within blocks of this many successive request numbers,
+# so that a frequent visitor's rows are spread over several tasks.
+NUMBERING_BLOCK = 20_000_000

@@ -5,14 +5,9 @@ shuffle on the key, and every row of a key in one task. It suits keys whose
 row count is bounded by the rules (a person's exposures are at most the number
 of recent cases).
 
-``number_rows_split`` gives the same numbers when one key may hold a large
-share of all rows (a visitor seen everywhere in the visit log). Keys with more
-than ``hot_rows`` rows are numbered apart: their rows are range-partitioned on
-(key, order), so a hot key spans many tasks, and each task numbers its run of
-the key from the run's first position plus the rows of the key in earlier
-tasks. Only a per-(key, task) table of run starts and counts is shared, and it
-is small: a key with ``hot_rows`` rows or fewer is never in it, and the runs of
-the hot keys are at most their count plus the number of tasks.
+``number_rows_in_blocks`` gives the same numbers when one key may hold a large
+share of all rows (a visitor seen everywhere in the visit log): a task never gets
+more of a key than the rows of one block of the order column.
 """
 
 from __future__ import annotations
@@ -22,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuetrace.config import BROADCAST_ROW_LIMIT, HOT_KEY_ROWS
+from venuetrace.config import NUMBERING_BLOCK
 
 
 def _names(cols: str | Sequence[str]) -> list[str]:
@@ -37,81 +32,32 @@ def number_rows(
     return df.withColumn(out, F.row_number().over(w).cast("long"))
 
 
-def number_rows_by_range(
-    df: DataFrame,
-    key: str | Sequence[str],
-    order: str | Sequence[str],
-    out: str,
-    *,
-    broadcast_runs: bool = True,
+def number_rows_in_blocks(
+    df: DataFrame, key: str | Sequence[str], order: str, out: str, *, block: int = NUMBERING_BLOCK
 ) -> DataFrame:
-    """``number_rows`` for rows of few, very large keys.
+    """``number_rows`` by an integer column, with the rows of a key spread over tasks.
 
-    After a range shuffle on (key, order) and a sort inside each task, a row's
-    number is its position in the task, minus the position of its key's first
-    row in that task, plus the rows of its key in earlier tasks. The tagged
-    rows are checkpointed, so the task and position of every row are fixed
-    once and both uses of them (the run table and the numbered rows) agree,
-    even if a task is recomputed. The run table has one row per key and task
-    holding it; with ``broadcast_runs`` (few keys) it is broadcast and the
-    numbered rows are not shuffled again, otherwise it is joined on (key,
-    task), which spreads a large key over many tasks. Ties in (key, order)
-    take consecutive numbers in some order, as with ``row_number``.
+    Rows are numbered within their key and their block of ``block`` successive
+    values of ``order``; the rows that the key has in earlier blocks are added.
+    Ties take consecutive numbers in some order, as with ``row_number``, and rows
+    without an ``order`` value come first. Key and block form one struct, because
+    nulls inside structs are equal in a join.
     """
-    keys, orders = _names(key), _names(order)
-    tagged = (
-        df.repartitionByRange(*keys, *orders)
-        .sortWithinPartitions(*keys, *orders)
-        .withColumn("_task", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint()
+    keys = _names(key)
+    tagged = df.withColumn("_part", F.struct(*keys, F.floor(F.col(order) / block).alias("_block")))
+    earlier = (
+        Window.partitionBy(*(F.col("_part")[k] for k in keys))
+        .orderBy(F.col("_part")["_block"])
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    runs = (
-        tagged.groupBy(*keys, "_task")
-        .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-        .select(*keys, "_task", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    before = (
+        tagged.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     )
-    if broadcast_runs:
-        runs = F.broadcast(runs)
-    number = F.col("_pos") - F.col("_first") + F.col("_before") + F.lit(1)
+    placed = number_rows(tagged, "_part", order, "_place")
     return (
-        tagged.join(runs, [*keys, "_task"])
-        .withColumn(out, number.cast("long"))
-        .drop("_task", "_pos", "_first", "_before")
-    )
-
-
-def number_rows_split(
-    df: DataFrame,
-    key: str | Sequence[str],
-    order: str | Sequence[str],
-    out: str,
-    *,
-    hot_rows: int = HOT_KEY_ROWS,
-    hot_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """``number_rows`` that stays balanced when single keys hold many rows.
-
-    Keys are counted first (a map-side combined aggregate over the key columns
-    only). Keys above ``hot_rows`` rows are numbered by ``number_rows_by_range``
-    and the rest by a plain window. There are at most ``rows / hot_rows`` hot
-    keys; their list is broadcast once its size is checked against
-    ``hot_limit``, and beyond that every key takes the range path.
-    """
-    keys = _names(key)
-    hot = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > F.lit(hot_rows))
-        .select(*keys)
+        placed.join(before, "_part")
+        .withColumn(out, (F.col("_place") + F.col("_before")).cast("long"))
+        .drop("_part", "_place", "_before")
     )
-    found = hot.limit(hot_limit + 1).count()
-    if found == 0:
-        return number_rows(df, key, order, out)
-    if found > hot_limit:
-        return number_rows_by_range(df, key, order, out, broadcast_runs=False)
-    hot = F.broadcast(hot)
-    cold_part = number_rows(df.join(hot, keys, "left_anti"), key, order, out)
-    hot_part = number_rows_by_range(df.join(hot, keys, "left_semi"), key, order, out)
-    return cold_part.unionByName(hot_part.select(*cold_part.columns))

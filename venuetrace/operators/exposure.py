@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuetrace.config import (
@@ -171,22 +171,34 @@ def first_matching_stay(
     return exposure_evidence(visits_from(visits, cutoff.date()), recent_cases(cases, as_of, days))
 
 
+def _pairs(events: DataFrame, group: list[str], entry: Column, exit_: Column) -> DataFrame:
+    """Each distinct event that is an ``entry`` with each that is an ``exit_``, within ``group``.
+
+    The events are read once, and groups are as small as one person's day at one venue.
+    """
+    event = F.struct("seq", "event_ts")
+    met = events.groupBy(*group).agg(
+        F.collect_set(F.when(entry, event)).alias("entries"), F.collect_set(F.when(exit_, event)).alias("exits")
+    )
+    pairs = met.withColumn("entry", F.explode("entries")).withColumn("exit", F.explode("exits"))
+    return pairs.select(
+        *group,
+        F.col("entry.seq").alias("in_seq"),
+        F.col("entry.event_ts").alias("check_in_ts"),
+        F.col("exit.seq").alias("out_seq"),
+        F.col("exit.event_ts").alias("check_out_ts"),
+    )
+
+
 def candidate_stays(visits: DataFrame) -> DataFrame:
     """Every entry paired with every exit of the same person, venue and date.
 
     Pairs are formed in either time order from distinct log rows; lone events
-    and overnight stays give no pair.
+    and overnight stays give no pair, nor do rows without a person, venue or time.
     """
-    log = _dated(visits).distinct()
-    ins = log.where(F.col("status") == F.lit(CHECK_IN)).select(
-        "person_id", "location", "event_date",
-        F.col("seq").alias("in_seq"), F.col("event_ts").alias("check_in_ts"),
-    )
-    outs = log.where(F.col("status") == F.lit(CHECK_OUT)).select(
-        "person_id", "location", "event_date",
-        F.col("seq").alias("out_seq"), F.col("event_ts").alias("check_out_ts"),
-    )
-    return ins.join(outs, ["person_id", "location", "event_date"]).select(*STAY_COLUMNS)
+    group = ["person_id", "location", "event_date"]
+    log = _dated(visits).dropna(subset=group)
+    return _pairs(log, group, F.col("status") == F.lit(CHECK_IN), F.col("status") == F.lit(CHECK_OUT)).select(*STAY_COLUMNS)
 
 
 def stays_covering_cases(
@@ -203,22 +215,8 @@ def stays_covering_cases(
     before = (F.col("status") == F.lit(CHECK_IN)) & (F.col("event_ts") <= F.col("case_ts"))
     after = (F.col("status") == F.lit(CHECK_OUT)) & (F.col("event_ts") >= F.col("case_ts"))
     joined = log.join(_case_keys(recent_cases(cases, as_of, days)), ["location", "event_date"]).where(before | after)
-    event = F.struct("seq", "event_ts")
-    met = joined.groupBy("person_id", "location", "event_date", "case_seq", "case_ts").agg(
-        F.collect_set(F.when(before, event)).alias("entries"), F.collect_set(F.when(after, event)).alias("exits")
-    )
-    pairs = met.withColumn("entry", F.explode("entries")).withColumn("exit", F.explode("exits"))
-    return pairs.select(
-        "person_id",
-        "location",
-        "event_date",
-        F.col("entry.seq").alias("in_seq"),
-        F.col("entry.event_ts").alias("check_in_ts"),
-        F.col("exit.seq").alias("out_seq"),
-        F.col("exit.event_ts").alias("check_out_ts"),
-        "case_seq",
-        "case_ts",
-    )
+    group = ["person_id", "location", "event_date", "case_seq", "case_ts"]
+    return _pairs(joined, group, before, after).select(*STAY_COLUMNS, "case_seq", "case_ts")
 
 
 def exposure_summary(exposure_rows: DataFrame, key: str = "person_id", monitor_days: int = MONITOR_DAYS) -> DataFrame:

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from venuetrace.config import HOT_KEY_ROWS
-from venuetrace.functions.numbering import number_rows_split
+from venuetrace.config import NUMBERING_BLOCK
+from venuetrace.functions.numbering import number_rows_in_blocks
 from venuetrace.operators.exposure import restrict_to_people
 from venuetrace.operators.identity import successful_logins
 
@@ -22,13 +22,13 @@ def location_history(visits: DataFrame, people: DataFrame) -> DataFrame:
     return restrict_to_people(visits, people).select(*VISIT_COLUMNS)
 
 
-def numbered_history(visits: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def numbered_history(visits: DataFrame, block: int = NUMBERING_BLOCK) -> DataFrame:
     """Each person's visit rows numbered 1..n by seq.
 
-    A visitor seen everywhere may hold a large share of the log, so people with
-    more than ``hot_rows`` rows are numbered across several tasks.
+    A visitor seen everywhere may hold a large share of the log, so rows are
+    numbered within blocks of ``block`` request numbers, each in its own task.
     """
-    return number_rows_split(visits, "person_id", "seq", "line_no", hot_rows=hot_rows).select(
+    return number_rows_in_blocks(visits, "person_id", "seq", "line_no", block=block).select(
         *HISTORY_COLUMNS
     )
 

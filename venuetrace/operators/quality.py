@@ -23,15 +23,14 @@ def normalized_venue(location: Column | str) -> Column:
 def unpaired_events(visits: DataFrame) -> DataFrame:
     """Person, venue and date groups lacking either an entry or an exit.
 
-    Repeated rows are removed by a shuffle on the whole event (seq included),
-    which stays balanced even when one person, venue and day holds many rows;
-    the counts per group then combine map-side before their own, small shuffle.
+    The log is shuffled once, on the group; repeated rows are removed and the rest
+    counted where they lie.
     """
     dated = visits.select(
         "person_id", "location", F.to_date("event_ts").alias("event_date"), "status", "seq"
     )
-    distinct_events = dated.distinct()
-    counts = distinct_events.groupBy("person_id", "location", "event_date").agg(
+    group = ["person_id", "location", "event_date"]
+    counts = dated.repartition(*group).distinct().groupBy(*group).agg(
         F.count(F.when(F.col("status") == F.lit(CHECK_IN), F.lit(1))).alias("entries"),
         F.count(F.when(F.col("status") == F.lit(CHECK_OUT), F.lit(1))).alias("exits"),
     )

@@ -8,12 +8,11 @@ an explicit message rather than a missing row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuetrace.config import MONITOR_DAYS
 from venuetrace.functions.times import date_text, time_text
-from venuetrace.operators.exposure import exposure_summary
 
 REPORT_COLUMNS = ["person_id", "line_no", "text"]
 
@@ -24,25 +23,27 @@ EXPOSURE_COLUMNS_HEADING = "number, venue, date, entry, exit"
 NO_EXPOSURE = "There is no exposure to report."
 
 
-def _line(key_cols: list[str], line_no, text) -> list:
-    number = F.lit(line_no) if isinstance(line_no, int) else line_no
-    return [*key_cols, number.cast("long").alias("line_no"), text.alias("text")]
+def _line(number: Column | int, text: Column | str) -> Column:
+    number, text = (x if isinstance(x, Column) else F.lit(x) for x in (number, text))
+    return F.struct(number.cast("long").alias("line_no"), text.alias("text"))
 
 
-def _lines_with_headings(
-    rows: DataFrame, key_cols: list[str], first: Column, headings: list[str], line_no: Column, text: Column
+def _report(
+    requested: DataFrame, rows: DataFrame, key: list[str], number: str, headings: list[str], text: Column, nothing: str, closing: Column | None = None
 ) -> DataFrame:
-    """Each row's own line, plus the heading lines 1..k emitted by each key's first row.
+    """The lines of every requested key, from one pass over its ``rows`` numbered by ``number``.
 
-    One pass over ``rows``: headings do not need a second scan of their input.
+    The first row of a key also gives the ``headings``, and each row the lines of
+    ``closing``. A key without rows gets the line ``nothing``.
     """
-    own = F.struct(line_no.cast("long").alias("line_no"), text.alias("text"))
-    heads = [
-        F.struct(F.lit(i + 1).cast("long").alias("line_no"), F.lit(h).alias("text"))
-        for i, h in enumerate(headings)
-    ]
-    out = F.when(first, F.array(*heads, own)).otherwise(F.array(own))
-    return rows.select(*key_cols, F.explode(out).alias("line")).select(*key_cols, "line.line_no", "line.text")
+    own = F.array(_line(F.col(number) + len(headings), text))
+    heads = F.array(*(_line(i + 1, h) for i, h in enumerate(headings)))
+    lines = F.when(F.col(number) == 1, F.concat(heads, own)).otherwise(own)
+    if closing is not None:
+        lines = F.concat(lines, closing)
+    lines = F.when(F.col(number).isNull(), F.array(_line(1, nothing))).otherwise(lines)
+    found = requested.select(*key).distinct().join(rows, key, "left")
+    return found.select(*key, F.explode(lines).alias("line")).select(*key, "line.line_no", "line.text")
 
 
 def history_report(people: DataFrame, numbered: DataFrame) -> DataFrame:
@@ -51,27 +52,15 @@ def history_report(people: DataFrame, numbered: DataFrame) -> DataFrame:
     ``numbered`` is the numbered history (see ``numbered_history``) of at least
     the requested people.
     """
-    ids = people.select("person_id").distinct()
-    rows = numbered.join(ids, "person_id", "left_semi")
-    lines = _lines_with_headings(
-        rows,
-        ["person_id"],
-        F.col("line_no") == 1,
-        [HISTORY_HEADING],
-        F.col("line_no") + 1,
-        F.format_string(
-            "%d) %s %s %s %s",
-            F.col("line_no"),
-            date_text("event_ts"),
-            time_text("event_ts"),
-            F.col("location"),
-            F.col("status"),
-        ),
+    text = F.format_string(
+        "%d) %s %s %s %s",
+        F.col("line_no"),
+        date_text("event_ts"),
+        time_text("event_ts"),
+        F.col("location"),
+        F.col("status"),
     )
-    empty = ids.join(rows.select("person_id"), "person_id", "left_anti").select(
-        *_line(["person_id"], 1, F.lit(NO_HISTORY))
-    )
-    return lines.unionByName(empty)
+    return _report(people, numbered, ["person_id"], "line_no", [HISTORY_HEADING], text, NO_HISTORY)
 
 
 def exposure_lines(
@@ -83,44 +72,32 @@ def exposure_lines(
     """Report lines per requested key (a person, or a login and its person).
 
     ``exposure_rows`` are numbered exposures carrying ``key`` columns and
-    ``exposure_no``; ``requested`` lists every key that gets a report.
+    ``exposure_no``; ``requested`` lists every key that gets a report. The last
+    exposure also gives the monitoring advice.
     """
-    lines = _lines_with_headings(
-        exposure_rows,
-        key,
-        F.col("exposure_no") == 1,
-        [EXPOSURE_HEADING, EXPOSURE_COLUMNS_HEADING],
-        F.col("exposure_no") + 2,
-        F.format_string(
-            "%d) %s %s %s %s",
-            F.col("exposure_no"),
-            F.col("location"),
-            date_text("case_ts"),
-            time_text("check_in_ts"),
-            time_text("check_out_ts"),
-        ),
+    of_key = Window.partitionBy(*key)
+    rows = exposure_rows.withColumns(
+        {"_count": F.count(F.lit(1)).over(of_key), "_latest": F.max(F.to_date("case_ts")).over(of_key)}
+    )
+    text = F.format_string(
+        "%d) %s %s %s %s",
+        F.col("exposure_no"),
+        F.col("location"),
+        date_text("case_ts"),
+        time_text("check_in_ts"),
+        time_text("check_out_ts"),
     )
-    summary = exposure_summary(exposure_rows, key, monitor_days)
-    advice = summary.select(
-        *_line(
-            key,
-            F.col("exposure_count") + 3,
-            F.format_string(
-                "Please monitor your health for %d days from the latest exposure date, %s (until %s).",
-                F.lit(monitor_days),
-                F.col("latest_exposure_date").cast("string"),
-                F.col("monitor_until").cast("string"),
-            ),
-        )
+    advice = F.format_string(
+        "Please monitor your health for %d days from the latest exposure date, %s (until %s).",
+        F.lit(monitor_days),
+        F.col("_latest").cast("string"),
+        F.date_add("_latest", monitor_days).cast("string"),
     )
-    none = requested.select(*key).distinct().join(
-        summary.select(*key), key, "left_anti"
-    ).select(*_line(key, 1, F.lit(NO_EXPOSURE)))
-    return lines.unionByName(advice).unionByName(none)
+    headings = [EXPOSURE_HEADING, EXPOSURE_COLUMNS_HEADING]
+    closing = F.filter(F.array(_line(F.col("_count") + len(headings) + 1, advice)), lambda _: F.col("exposure_no") == F.col("_count"))
+    return _report(requested, rows, key, "exposure_no", headings, text, NO_EXPOSURE, closing)
 
 
 def exposure_report(people: DataFrame, exposure_rows: DataFrame, monitor_days: int = MONITOR_DAYS) -> DataFrame:
     """Exposure check text per requested person."""
-    ids = people.select("person_id").distinct()
-    rows = exposure_rows.join(ids, "person_id", "left_semi")
-    return exposure_lines(rows, ids, ["person_id"], monitor_days)
+    return exposure_lines(exposure_rows, people, ["person_id"], monitor_days)
