@@ -2,21 +2,24 @@
 
 Everything here is a column expression, so all rows are worked on inside the JVM.
 
-For each host, paths form a tree of segments. A segment that takes many values
-below one branch is variable and becomes a wildcard. Branches whose share of bad
-pages doesn't differ significantly from that of their siblings are merged into one
-template. A template is rejected once its share of bad pages, smoothed towards the
-share of all pages, is high enough.
+For each host, paths form a tree of segments. A segment stands in a template as it
+is if its share of bad pages differs significantly from that of its siblings, or if
+one further down does; all others become a wildcard, whatever their number. Templates
+that are alike share one estimate. A template is rejected once its share of bad pages,
+smoothed towards the share of all pages, is high enough.
 """
 
 from __future__ import annotations
 
 import string
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuetrace.llm.scratch import saved
+
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -52,32 +55,70 @@ def ruled(rules: list[Rule]) -> Column:
     return fits
 
 
-def path_templates(urls: DataFrame, depth: int = 3, values: int = 12) -> DataFrame:
-    """Adds ``template`` to rows with ``host`` and ``path``.
+def standing_out(counts: DataFrame, branch: list[str], different: float) -> DataFrame:
+    """The rows of ``counts`` whose share of ``bad`` among ``n`` pages differs from that of their whole ``branch``.
 
-    Below one branch of a host, a segment with more than ``values`` values is
-    variable. Segments below ``depth`` are left out, so a template stands for all
-    paths that begin like it.
+    A likelihood ratio test, which also holds for a few pages. The more siblings a
+    branch has, the more some differ by chance, so the bar rises with their number.
     """
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    found = urls.withColumn("segments", segments).withColumn("template", F.lit(""))
-    for level in range(depth):
-        found = found.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
-        branches = found.groupBy("host", "template").agg((F.approx_count_distinct("segment") > values).alias("variable"))
-        part = F.when(F.col("segment") == "", "").when(F.col("variable"), "/*").otherwise(F.concat(F.lit("/"), "segment"))
-        found = found.join(branches, ["host", "template"]).withColumn("template", F.concat("template", part)).drop("segment", "variable")
-    return found.drop("segments")
+    known = counts.where("n > 0")
+    whole = known.groupBy(*branch).agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"), F.count("*").alias("siblings"))
+    surprise = lambda k, all_k: F.when(k > 0, k * F.ln(k * F.col("all_n") / (F.col("n") * all_k))).otherwise(0.0)
+    ratio = 2 * (surprise(F.col("bad"), F.col("all_bad")) + surprise(F.col("n") - F.col("bad"), F.col("all_n") - F.col("all_bad")))
+    return known.join(whole, branch).where(ratio > different**2 + 2 * F.ln("siblings")).select(counts.columns)
+
+
+def path_templates(urls: DataFrame, different: float = 2.0) -> DataFrame:
+    """Returns ``host, path, n, bad, template`` for every distinct path of ``urls``, with its labelled and its bad pages.
+
+    ``urls`` has ``host``, ``path`` and a boolean ``bad``, null for pages without a label.
+    First, a path keeps its segments down to the last one that stands out from its
+    siblings. From there on, level by level, paths of one template are told apart by
+    segments that stand out among all of them. A template is complete once all its
+    labelled pages are alike, in their labels or in the rest of their paths.
+    """
+    # An empty segment marks the end of a path, so pages that end at a branch are siblings of those that go on.
+    segments = F.concat(F.filter(F.split("path", "/"), lambda s: s != ""), F.array(F.lit("")))
+    counts = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
+    paths = urls.groupBy("host", "path").agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
+    paths = saved(paths.withColumn("segments", segments), "url-templates")
+
+    steps = "transform(sequence(1, size(segments)), k -> named_struct('level', k, 'above', xxhash64(slice(segments, 1, k - 1)), 'prefix', xxhash64(slice(segments, 1, k))))"
+    prefixes = paths.select("host", "path", "n", "bad", F.inline(F.expr(steps)))
+    apart = standing_out(prefixes.where("n > 0").groupBy("host", "level", "above", "prefix").agg(*counts), ["host", "level", "above"], different)
+    apart = saved(apart.select("host", "level", "prefix"), "url-templates")
+    kept = prefixes.join(apart, ["host", "level", "prefix"]).groupBy("host", "path").agg(F.max("level").alias("kept"))
+    start = F.expr("slice(segments, 1, coalesce(kept, 0))")
+    live = paths.join(kept, ["host", "path"], "left").select(
+        "host", "path", "n", "bad", F.concat_ws("/", F.array(F.lit("")), start).alias("template"), F.expr("slice(segments, coalesce(kept, 0) + 1, size(segments))").alias("rest")
+    )
+
+    complete = []
+    while True:
+        live = saved(live, "url-templates")
+        mixed = live.where("n > 0").groupBy("host", "template").agg(*counts, (F.min("rest") != F.max("rest")).alias("parts"))
+        mixed = saved(mixed.where("parts AND bad > 0 AND bad < n").select("host", "template"), "url-templates")
+        complete.append(live.join(mixed, ["host", "template"], "left_anti").select("host", "path", "n", "bad", "template"))
+        if mixed.isEmpty():
+            return reduce(DataFrame.unionByName, complete)
+        live = live.join(mixed, ["host", "template"]).withColumn("segment", F.coalesce(F.get("rest", F.lit(0)), F.lit("")))
+        apart = standing_out(live.groupBy("host", "template", "segment").agg(*counts), ["host", "template"], different)
+        apart = apart.select("host", "template", "segment", F.lit(True).alias("apart"))
+        part = F.when(F.col("apart"), F.concat(F.lit("/"), "segment")).otherwise("/*")
+        live = live.join(apart, ["host", "template", "segment"], "left").select(
+            "host", "path", "n", "bad", F.concat("template", part).alias("template"), F.expr("slice(rest, 2, size(rest))").alias("rest")
+        )
 
 
 def template_purity(templates: DataFrame, prior_pages: float = 20.0, different: float = 2.0) -> DataFrame:
     """Per ``host, template``: the smoothed share of bad pages, after merging branches that are alike.
 
-    ``templates`` has a boolean ``bad``, null for pages without a label. A branch
+    ``templates`` has the labelled pages ``n`` and the bad ones ``bad`` of each path. A branch
     stands alone only if its share of bad pages lies more than ``different``
     standard errors from that of all pages of its host; the others share one
     estimate. ``prior_pages`` pages with the average share of all hosts are added to each.
     """
-    counts = templates.groupBy("host", "template").agg(F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
+    counts = templates.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     usual = counts.agg(F.sum("bad") / F.greatest(F.sum("n"), F.lit(1))).first()[0] or 0.0
     hosts = counts.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
     share = F.col("host_bad") / F.greatest("host_n", F.lit(1))
@@ -101,9 +142,10 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: list[Rule], reject: f
     url = F.col("url")
     given = pages.select("page_id", F.coalesce(host(url), F.lit("")).alias("host"), F.coalesce(path(url), F.lit("")).alias("path"))
     known = labels.groupBy("page_id").agg(F.bool_or("bad").alias("bad"))
-    templates = path_templates(given.join(known, "page_id", "left"))
+    templates = saved(path_templates(given.join(known, "page_id", "left")), "url-templates")
+    judged = templates.join(template_purity(templates), ["host", "template"]).select("host", "path", "bad_share")
     return (
-        templates.join(template_purity(templates), ["host", "template"], "left")
+        given.join(judged, ["host", "path"], "left")
         .withColumn("found", ruled(rules))
         .withColumn("own", F.when(F.col("bad_share") >= reject, BLOCK).otherwise(ALLOW))
         .select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", "own").alias("verdict"))
