@@ -3,9 +3,8 @@
 A page becomes a stream of text blocks. Those in menus, adverts, forms and the like
 are marked by their element. The streams of a host's pages are concatenated, and
 the suffix array of the block hashes shows every long run of blocks that stands on
-several pages: boilerplate. Blocks that no such run covers are kept. What a page
-itself marks as its article is kept even if other pages repeat it, as copies of
-one article on a host do; a page that marks an article has no other main text.
+several pages: boilerplate, wherever it is. All other blocks are kept. An article that
+consists mostly of such runs is kept whole, as it's a copy of others.
 """
 
 from __future__ import annotations
@@ -103,6 +102,13 @@ def repeated(tokens: np.ndarray, pages: np.ndarray) -> np.ndarray:
     return np.cumsum(covered)[: len(rank)] > 0
 
 
+def main_text(places: list[int], blocks: list[str], common: np.ndarray) -> str:
+    """The blocks that aren't side matter or ``common``; an article that is mostly common stays whole."""
+    article = [(len(b), c) for p, b, c in zip(places, blocks, common) if p == ARTICLE]
+    copied = 2 * sum(n for n, c in article if c) > sum(n for n, _ in article)
+    return "\n".join(b for p, b, c in zip(places, blocks, common) if p != SIDE and (not c or (copied and p == ARTICLE)))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """Returns ``page_id, url, text, n_chars`` for every page.
 
@@ -127,10 +133,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         streams = [np.array([0, *tokens, 1, 2 + i], np.int64) for i, tokens in enumerate(group["tokens"])]
         lengths = list(map(len, streams))
         common = np.split(repeated(np.concatenate(streams), np.repeat(np.arange(len(streams)), lengths)), np.cumsum(lengths)[:-1])
-        texts = []
-        for places, blocks, covered in zip(group["places"], group["blocks"], common):
-            marked = ARTICLE in places
-            texts.append("\n".join(b for p, b, c in zip(places, blocks, covered[1:]) if (p == ARTICLE if marked else p == OTHER and not c)))
+        texts = [main_text(p, b, c[1:]) for p, b, c in zip(group["places"], group["blocks"], common)]
         return pd.DataFrame({"page_id": group["page_id"], "url": group["url"], "text": texts, "n_chars": list(map(len, texts))})
 
     given = pages.select("page_id", "url", "html", F.coalesce(urls.host(F.col("url")), F.lit("")).alias("host"))
