@@ -2,9 +2,10 @@
 
 A page becomes a stream of text blocks. Those in menus, adverts, forms and the like
 are marked by their element. The streams of a host's pages are concatenated, and
-the suffix array of the block hashes shows every long run of blocks that stands on
-several pages: boilerplate, wherever it is. All other blocks are kept. An article that
-consists mostly of such runs is kept whole, as it's a copy of others.
+the suffix array of the block hashes shows on how many pages each run of blocks
+stands. A large host is searched in parts, whose counts are added up. Runs that stand
+on several pages are boilerplate, wherever they are; all other blocks are kept. An
+article that consists mostly of such runs is kept whole, as it's a copy of others.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuetrace.llm import urls
+from venuetrace.llm.near_duplicates import mix
+from venuetrace.llm.scratch import saved
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^>]*)(?:>|\Z)|<[!?][^>]*>", re.S | re.I)
 BLOCKS = frozenset(
@@ -79,8 +82,8 @@ def page_blocks(page: str | None) -> list[tuple[int, str]]:
     return blocks
 
 
-def repeated(tokens: np.ndarray, pages: np.ndarray) -> np.ndarray:
-    """Marks the tokens covered by a run of at least ``RUN`` tokens that stands on ``LEAST_PAGES`` distinct pages.
+def runs(tokens: np.ndarray, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which run of ``RUN`` tokens begins at each token, and on how many distinct pages each run stands.
 
     Suffixes are ranked by doubling the compared length until it reaches a run, so
     suffixes that begin with the same run have the same rank and are neighbours in
@@ -94,12 +97,30 @@ def repeated(tokens: np.ndarray, pages: np.ndarray) -> np.ndarray:
     suffixes = np.lexsort((pages, rank))
     first = np.ones(len(rank), bool)
     first[1:] = (np.diff(rank[suffixes]) != 0) | (np.diff(pages[suffixes]) != 0)
-    common = np.bincount(rank[suffixes], weights=first) >= LEAST_PAGES
-    covered = np.zeros(len(rank) + length, np.int64)
-    starts = np.flatnonzero(common[rank])
-    np.add.at(covered, starts, 1)
-    np.add.at(covered, starts + length, -1)
-    return np.cumsum(covered)[: len(rank)] > 0
+    return rank, np.bincount(rank[suffixes], weights=first).astype(np.int64)
+
+
+def run_hashes(tokens: np.ndarray) -> np.ndarray:
+    """The hash of the run that begins at each token, the same in every part of a host."""
+    padded = np.append(tokens, np.zeros(RUN, np.int64)).astype(np.uint64)
+    found = np.zeros(len(tokens), np.uint64)
+    for i in range(RUN):
+        found = mix(found + padded[i : i + len(tokens)] + np.uint64(i + 1))
+    return found.astype(np.int64)
+
+
+def covered(starts: np.ndarray) -> np.ndarray:
+    """Marks the tokens of all runs that begin where ``starts`` is true."""
+    found = starts.copy()
+    for i in range(1, RUN):
+        found[i:] |= starts[:-i]
+    return found
+
+
+def joined(pages: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all pages in one stream, with marks around each page, and the page of each token."""
+    streams = [np.array([0, *tokens, 1, 2 + i], np.int64) for i, tokens in enumerate(pages)]
+    return np.concatenate(streams), np.repeat(np.arange(len(streams)), list(map(len, streams)))
 
 
 def main_text(places: list[int], blocks: list[str], common: np.ndarray) -> str:
@@ -114,37 +135,48 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space,
     and blocks are joined by line breaks. A null, empty or textless page gives an
-    empty text. A host with many pages is worked on in several parts, each with
-    enough pages to show what repeats.
+    empty text. Pages are read twice, so that their texts are dealt out only once.
     """
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pd.DataFrame], texts: bool) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 200):
                 part = batch.iloc[start : start + 200]
                 found = list(map(page_blocks, part["html"]))
-                yield part[["page_id", "url", "host", "part"]].assign(
-                    places=[[p for p, _ in b] for b in found],
-                    tokens=[[xxhash.xxh3_64_intdigest(t) >> 1 for _, t in b] for b in found],
-                    blocks=[[t if p != SIDE else "" for p, t in b] for b in found],
-                )
-
-    def assemble(group: pd.DataFrame) -> pd.DataFrame:
-        streams = [np.array([0, *tokens, 1, 2 + i], np.int64) for i, tokens in enumerate(group["tokens"])]
-        lengths = list(map(len, streams))
-        common = np.split(repeated(np.concatenate(streams), np.repeat(np.arange(len(streams)), lengths)), np.cumsum(lengths)[:-1])
-        texts = [main_text(p, b, c[1:]) for p, b, c in zip(group["places"], group["blocks"], common)]
+                out = part[["host", "part"]].assign(tokens=[[xxhash.xxh3_64_intdigest(t) >> 1 for _, t in b] for b in found])
+                if texts:
+                    out = out.assign(
+                        page_id=part["page_id"],
+                        url=part["url"],
+                        places=[[p for p, _ in b] for b in found],
+                        blocks=[[t if p != SIDE else "" for p, t in b] for b in found],
+                    )
+                yield out
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        tokens, pages = joined(group["tokens"])
+        rank, counts = runs(tokens, pages)
+        _, first = np.unique(rank, return_index=True)
+        first = first[(tokens[first] == 0) | (tokens[first] > len(group) + 1)]
+        return pd.DataFrame({"host": group["host"].iat[0], "part": group["part"].iat[0], "run": run_hashes(tokens)[first], "pages": counts[rank[first]]})
+
+    def assemble(group: pd.DataFrame, common: pd.DataFrame) -> pd.DataFrame:
+        tokens, pages = joined(group["tokens"])
+        marks = np.split(covered(np.isin(run_hashes(tokens), common["run"])), np.flatnonzero(np.diff(pages)) + 1)
+        texts = [main_text(p, b, c[1:]) for p, b, c in zip(group["places"], group["blocks"], marks)]
         return pd.DataFrame({"page_id": group["page_id"], "url": group["url"], "text": texts, "n_chars": list(map(len, texts))})
 
     given = pages.select("page_id", "url", "html", F.coalesce(urls.host(F.col("url")), F.lit("")).alias("host"))
     sizes = given.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_PART).alias("parts"))
-    kinds = dict(given.dtypes)
-    columns = f"page_id {kinds['page_id']}, url string"
-    return (
+    columns = f"page_id {dict(given.dtypes)['page_id']}, url string"
+    given = (
         given.join(F.broadcast(sizes) if sizes.count() <= 100_000 else sizes, "host")
         .withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("parts")))
         .select("page_id", "url", "html", "host", "part")
-        .mapInPandas(split, f"{columns}, host string, part long, places array<int>, tokens array<long>, blocks array<string>")
-        .groupBy("host", "part")
-        .applyInPandas(assemble, f"{columns}, text string, n_chars long")
     )
+    tokens = given.select("html", "host", "part").mapInPandas(lambda b: read(b, False), "host string, part long, tokens array<long>")
+    counts = saved(tokens.groupBy("host", "part").applyInPandas(count, "host string, part long, run long, pages long"), "page-texts")
+    common = counts.groupBy("host", "run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= LEAST_PAGES).select("host", "run")
+    common = counts.select("host", "part", "run").join(common, ["host", "run"])
+    blocks = given.mapInPandas(lambda b: read(b, True), f"host string, part long, tokens array<long>, {columns}, places array<int>, blocks array<string>")
+    return blocks.groupBy("host", "part").cogroup(common.groupBy("host", "part")).applyInPandas(assemble, f"{columns}, text string, n_chars long")
