@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuetrace.llm import bpe, decontamination, embeddings, html_text, language, licenses, near_duplicates, secrets, token_counts
+from venuetrace.llm import (
+    bpe,
+    decontamination,
+    divergence,
+    embeddings,
+    hard_negatives,
+    html_text,
+    language,
+    licenses,
+    native_bpe,
+    near_duplicates,
+    secrets,
+    token_counts,
+)
 from venuetrace.sources.tables import table_path
 
 
@@ -71,3 +84,20 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(secrets.listed(base), 256).alias("base_sha256"),
         secrets.listed(F.col("spans")).alias("spans"),
     )
+
+
+def hard_negative_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector takes the next label, as label noise."""
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, root, "embeddings").withColumn("label", noisy)
+    return hard_negatives.hard_negatives(vectors, "vec_id % 100 = 0")
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each one apart."""
+    return divergence.divergence(read(spark, root, "documents"))
+
+
+def multilingual_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's ids in a vocabulary for many languages, and of the bytes that they decode to."""
+    return native_bpe.encode_and_decode(read(spark, root, "documents"), tokenizer("byte_bpe_multi_50k.tiktoken"))
