@@ -89,6 +89,16 @@ OFFICER_ATTEMPTS = _struct(
     ("attempt_utc", TimestampNTZType()),
 )
 
+VISIT_RECEIPTS = _struct(("seq", LongType()), ("received_utc", TimestampNTZType()))
+
+BATCH_WRITES = _struct(
+    ("write_seq", LongType()),
+    ("stream", StringType()),
+    ("batch_id", LongType()),
+    ("row_count", LongType()),
+    ("written_utc", TimestampNTZType()),
+)
+
 TABLES = {
     "registrations": REGISTRATIONS,
     "visits": VISITS,
@@ -99,6 +109,8 @@ TABLES = {
     "logins": LOGINS,
     "officers": OFFICERS,
     "officer_attempts": OFFICER_ATTEMPTS,
+    "visit_receipts": VISIT_RECEIPTS,
+    "batch_writes": BATCH_WRITES,
 }
 
 # Output schemas shared by several jobs.
