@@ -5,10 +5,12 @@ import datetime as dt
 import pytest
 
 from tests.conftest import assert_same_rows, duck_rows, scale_dir
+from venuetrace.operators import nightly, storing
 from venuetrace.operators.spread import onward_contacts
 from venuetrace.operators.stays import misjudged_exposures, venue_peak_occupancy
 from venuetrace.plans import followup
 from venuetrace.schemas import CASES, VISITS
+from venuetrace.sources import store
 
 JOBS = [
     ("venue_peak_occupancy", followup.venue_peak_occupancy, followup.VENUE_PEAK_OCCUPANCY_SQL),
@@ -21,6 +23,8 @@ JOBS = [
         followup.alert_changes_after_declarations,
         followup.ALERT_CHANGES_AFTER_DECLARATIONS_SQL,
     ),
+    ("repaired_batches", followup.repaired_batches, followup.REPAIRED_BATCHES_SQL),
+    ("nightly_tracing_run", followup.nightly_tracing_run, followup.NIGHTLY_TRACING_RUN_SQL),
     ("venue_case_load", followup.venue_case_load, followup.VENUE_CASE_LOAD_SQL),
 ]
 
@@ -94,3 +98,25 @@ def test_rule_and_stays_disagree_between_visits_and_past_midnight(spark):
     cases = spark.createDataFrame([(1, "Bar", _at(20, 12)), (2, "Bar", _at(21, 1))], CASES)
     found = {(r.person_id, r.case_seq, r.verdict) for r in misjudged_exposures(visits, cases).collect()}
     assert found == {("A", 1, "rule_only"), ("B", 2, "stay_only")}
+
+
+def test_nightly_run_stopped_after_any_write_can_be_repeated(spark, data_root, tmp_path, monkeypatch):
+    root = scale_dir(data_root, "sf0.001")
+    expected = duck_rows(root, followup.NIGHTLY_TRACING_RUN_SQL)
+    write = store.write_batch
+    for stop in range(3, 9):  # two writes copy the tables, six store the requests
+
+        def failing(*args, count=iter(range(1, 100))):
+            write(*args)
+            if next(count) == stop:
+                raise RuntimeError("stopped")
+
+        with monkeypatch.context() as patched:
+            for module in (store, storing, nightly):
+                patched.setattr(module, "write_batch", failing)
+            with pytest.raises(RuntimeError):
+                followup.nightly_tracing_run(spark, root, str(tmp_path))
+    for _ in range(2):
+        assert_same_rows(followup.nightly_tracing_run(spark, root, str(tmp_path)), expected)
+    told = spark.read.schema("person_id string").parquet(f"{tmp_path}/to_tell").collect()
+    assert sorted(r.person_id for r in told) == sorted(r[0] for r in expected if r[3])

@@ -226,3 +226,21 @@ def test_login_stream_sees_a_back_dated_case_at_the_next_login(spark):
     run()
     alerts = spark.read.parquet(os.path.join(work, "alerts")).select("login_seq", "case_seq").collect()
     assert [(r.login_seq, r.case_seq) for r in alerts] == [(101, 500)]
+
+
+def test_batches_ingested_into_one_folder_keep_all_rows(spark, data_root, tmp_path):
+    root = scale_dir(data_root, "odd")
+    jobs = {
+        "visit_requests": (ingest_plans.ingest_visit_requests, ingest.ingest_visit_requests, "visits"),
+        "group_requests": (ingest_plans.ingest_group_requests, ingest.ingest_group_requests, "visits"),
+        "declarations": (ingest_plans.ingest_declarations, ingest.ingest_declarations, "cases"),
+        "registrations": (ingest_plans.ingest_registrations, ingest.ingest_registrations, "people"),
+    }
+    for table, (job, rows, stored) in jobs.items():
+        given = read_table(spark, root, table)
+        for half in (0, 1):
+            given.where(F.col("seq") % 2 == half).write.parquet(f"{tmp_path}/in{half}/{table}.parquet")
+        for half in (0, 1, 0):  # the first batch comes again
+            job(spark, f"{tmp_path}/in{half}", f"{tmp_path}/{table}")
+        found = spark.read.parquet(f"{tmp_path}/{table}/{stored}").select("seq").collect()
+        assert sorted(found) == sorted(rows(given).select("seq").collect())

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from venuetrace.config import DEFAULT_AS_OF, LOOKBACK_DAYS
 from venuetrace.operators import followup, spread, stays
 from venuetrace.operators.ingest import ingest_declarations
+from venuetrace.operators.nightly import nightly_run
 from venuetrace.plans.exposure import EXPOSURES_SQL, FIRST_MATCHING_STAY_SQL, STAYS_COVERING_CASES_SQL
-from venuetrace.plans.ingest import INGEST_DECLARATIONS_SQL
+from venuetrace.plans.ingest import INGEST_DECLARATIONS_SQL, UNION_LOGS_SQL
 from venuetrace.plans.summaries import LOGIN_EXPOSURE_ALERTS_SQL
+from venuetrace.sources import ledger
+from venuetrace.sources.store import append_cases, append_visits
 from venuetrace.sources.tables import read_table, read_tables
+from venuetrace.sources.workspace import new_run_folder
 
 
 def venue_peak_occupancy(spark: SparkSession, root: str) -> DataFrame:
@@ -50,6 +54,22 @@ def venue_case_load(spark: SparkSession, root: str) -> DataFrame:
     return followup.venue_case_load(*read_tables(spark, root, "visits", "cases"))
 
 
+def repaired_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Which stored batches were replayed, and how many rows that replaced."""
+    return ledger.repaired_batches(read_table(spark, root, "batch_writes"))
+
+
+def nightly_tracing_run(
+    spark: SparkSession, root: str, out: str | None = None, as_of=DEFAULT_AS_OF, days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The end-of-day run over copies of the stored visits and cases; running it again on ``out`` changes nothing."""
+    out = out or new_run_folder(spark, "nightly")
+    append_visits(read_table(spark, root, "visits"), f"{out}/visits", "stored")
+    append_cases(read_table(spark, root, "cases"), f"{out}/cases", "stored")
+    requests = read_tables(spark, root, "visit_requests", "group_requests", "declarations", "registrations")
+    return nightly_run(spark, out, "nightly", *requests, as_of, days)
+
+
 # DuckDB SQL over the same tables, by plain comparison of rows.
 ACTUAL_STAYS_SQL = """
 SELECT DISTINCT i.person_id, i.location, i.event_ts AS entry_ts, o.event_ts AS exit_ts
@@ -136,3 +156,25 @@ n AS (SELECT c.location, c.week_start, count(DISTINCT c.seq) AS cases, count(DIS
       FROM c LEFT JOIN ({ALL_EVIDENCE_SQL}) e ON e.case_seq = c.seq GROUP BY ALL)
 SELECT *, rank() OVER (PARTITION BY week_start ORDER BY exposed_people DESC, cases DESC) AS venue_rank FROM n
 """
+
+REPAIRED_BATCHES_SQL = """
+WITH w AS (SELECT DISTINCT write_seq, stream, batch_id, row_count FROM batch_writes),
+n AS (SELECT *, row_number() OVER (PARTITION BY stream, batch_id ORDER BY write_seq DESC) AS back FROM w)
+SELECT stream, batch_id, count(*) FILTER (WHERE back > 1) AS replays,
+       coalesce(sum(row_count) FILTER (WHERE back > 1), 0) AS replaced_rows, max(row_count) FILTER (WHERE back = 1) AS stored_rows
+FROM n GROUP BY stream, batch_id
+"""
+
+NIGHTLY_TRACING_RUN_SQL = f"""
+WITH old AS (SELECT person_id, case_seq FROM ({EXPOSURES_SQL})),
+now AS (
+  WITH visits AS ({UNION_LOGS_SQL}),
+  cases AS (SELECT seq, location, case_ts FROM cases UNION ALL SELECT * FROM ({INGEST_DECLARATIONS_SQL}))
+  SELECT * FROM ({EXPOSURES_SQL})),
+r AS (SELECT person_id, arg_min(coalesce(name, chr(0)), seq) AS name FROM registrations GROUP BY ALL)
+SELECT n.person_id, nullif(any_value(r.name), chr(0)) AS name, count(*) AS exposure_count,
+       count(*) FILTER (WHERE o.case_seq IS NULL) AS new_exposures,
+       max(CAST(n.case_ts AS DATE)) AS latest_exposure_date,
+       CAST(max(CAST(n.case_ts AS DATE)) + INTERVAL 14 DAY AS DATE) AS monitor_until
+FROM now n LEFT JOIN old o USING (person_id, case_seq) LEFT JOIN r ON r.person_id = n.person_id GROUP BY n.person_id
+"""

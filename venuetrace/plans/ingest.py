@@ -15,7 +15,7 @@ from venuetrace.operators import ingest as ops
 from venuetrace.operators import storing
 from venuetrace.operators.receipts import receipts as receipts_op
 from venuetrace.schemas import CASES, VISITS
-from venuetrace.sources.store import BATCH_COLUMN, read_cases, read_people, read_visits
+from venuetrace.sources.store import BATCH_COLUMN, batch_name, read_cases, read_people, read_visits
 from venuetrace.sources.tables import read_table
 from venuetrace.sources.workspace import new_run_folder
 
@@ -29,23 +29,29 @@ def parse_event_times(spark: SparkSession, root: str) -> DataFrame:
     return ops.parse_event_times(read_table(spark, root, "visit_requests"))
 
 
-def ingest_visit_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stores the visit requests under ``out`` and returns the visit rows as stored."""
+def ingest_visit_requests(spark: SparkSession, root: str, out: str | None = None, batch: str | None = None) -> DataFrame:
+    """Stores the visit requests under ``out`` as one batch and returns the visit rows as stored.
+
+    A batch without a name is named by its rows (see ``batch_name``), here and below.
+    """
     out = out or new_run_folder(spark, "stored")
-    storing.store_visit_requests(read_table(spark, root, "visit_requests"), f"{out}/visits", f"{out}/rejected", "visit_requests")
-    return _stored(read_visits(spark, f"{out}/visits"), "visit_requests").select(*VISITS.names)
+    requests = read_table(spark, root, "visit_requests")
+    batch = batch or batch_name(requests, "visit_requests")
+    storing.store_visit_requests(requests, f"{out}/visits", f"{out}/rejected", batch)
+    return _stored(read_visits(spark, f"{out}/visits"), batch).select(*VISITS.names)
 
 
 def expand_groups(spark: SparkSession, root: str) -> DataFrame:
     return ops.expand_groups(read_table(spark, root, "group_requests"))
 
 
-def ingest_group_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def ingest_group_requests(spark: SparkSession, root: str, out: str | None = None, batch: str | None = None) -> DataFrame:
     """Stores the family requests and their receipts under ``out`` and returns the visit rows as stored."""
     out = out or new_run_folder(spark, "stored")
     groups = read_table(spark, root, "group_requests")
-    storing.store_group_requests(groups, f"{out}/visits", f"{out}/rejected", "group_requests", f"{out}/group_receipts")
-    rows = _stored(read_visits(spark, f"{out}/visits"), "group_requests")
+    batch = batch or batch_name(groups, "group_requests")
+    storing.store_group_requests(groups, f"{out}/visits", f"{out}/rejected", batch, f"{out}/group_receipts")
+    rows = _stored(read_visits(spark, f"{out}/visits"), batch)
     return rows.select("seq", "member_pos", "person_id", "location", "event_ts", "status")
 
 
@@ -53,18 +59,22 @@ def group_receipts(spark: SparkSession, root: str) -> DataFrame:
     return ops.group_receipts(read_table(spark, root, "group_requests"))
 
 
-def ingest_declarations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def ingest_declarations(spark: SparkSession, root: str, out: str | None = None, batch: str | None = None) -> DataFrame:
     """Stores the declarations under ``out`` and returns the cases as stored."""
     out = out or new_run_folder(spark, "stored")
-    storing.store_declarations(read_table(spark, root, "declarations"), f"{out}/cases", f"{out}/rejected", "declarations")
-    return _stored(read_cases(spark, f"{out}/cases"), "declarations").select(*CASES.names)
+    declarations = read_table(spark, root, "declarations")
+    batch = batch or batch_name(declarations, "declarations")
+    storing.store_declarations(declarations, f"{out}/cases", f"{out}/rejected", batch)
+    return _stored(read_cases(spark, f"{out}/cases"), batch).select(*CASES.names)
 
 
-def ingest_registrations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def ingest_registrations(spark: SparkSession, root: str, out: str | None = None, batch: str | None = None) -> DataFrame:
     """Stores the registrations under ``out`` and returns them as stored."""
     out = out or new_run_folder(spark, "stored")
-    storing.store_registrations(read_table(spark, root, "registrations"), f"{out}/people", "registrations")
-    return _stored(read_people(spark, f"{out}/people"), "registrations").select("seq", "person_id", "name")
+    registrations = read_table(spark, root, "registrations")
+    batch = batch or batch_name(registrations, "registrations")
+    storing.store_registrations(registrations, f"{out}/people", batch)
+    return _stored(read_people(spark, f"{out}/people"), batch).select("seq", "person_id", "name")
 
 
 def _stored(table: DataFrame, batch_id: str) -> DataFrame:

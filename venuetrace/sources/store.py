@@ -51,6 +51,12 @@ PEOPLE_STORE = StructType(
 )
 
 
+def batch_name(rows: DataFrame, kind: str) -> str:
+    """A name made from the rows of a batch: the same for a replay in any order, another for other rows."""
+    found = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return f"{kind}-{found[0]}-{found[1] or 0}"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: str, partition_by: Sequence[str] = ()) -> None:
     """Writes ``df`` as batch ``batch_id`` of the table at ``path``, replacing that batch's rows.
 
