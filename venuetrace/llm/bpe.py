@@ -23,10 +23,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuetrace.llm.memo import Memo
+
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Where white space forms a longer run, its pieces depend on what follows it.
 LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
-MEMO_WORDS = 300_000
+MEMO_WORDS = 100_000
 BLOCK_CHARS = 2_000_000
 
 
@@ -126,9 +128,9 @@ class ByteBPE:
 
 
 @lru_cache(maxsize=1)
-def _loaded(definition: str) -> tuple[ByteBPE, dict, dict]:
+def _loaded(definition: str) -> tuple[ByteBPE, Memo, Memo]:
     """The tokenizer with what it remembers of pieces and of parts, kept by a worker from task to task."""
-    return ByteBPE(definition), {}, {}
+    return ByteBPE(definition), Memo(MEMO_WORDS), Memo(MEMO_WORDS)
 
 
 def read_definition(path: str) -> str:
@@ -158,11 +160,8 @@ def encode_texts(texts: Iterable[str | None], definition: str) -> Iterator[tuple
     model, known, parts = _loaded(definition)
     for group in blocks(texts):
         split = list(map(model.split, group))
-        for memo in (known, parts):
-            if len(memo) > MEMO_WORDS:
-                memo.clear()
-        new = {part: model.pieces(part) for part in set().union(*split).difference(parts)}
-        known.update(model.encode(set().union(*new.values()).difference(known)))
+        new = {part: model.pieces(part) for part in parts.missing(set().union(*split))}
+        known.update(model.encode(known.missing(set().union(*new.values()))))
         for part, pieces in new.items():
             ids = [i for piece in pieces for i in known[piece]]
             parts[part] = ",".join(map(str, ids)), model.decode(ids)

@@ -14,14 +14,17 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LETTERS = re.compile(r"[^\W\d_]+")
+from venuetrace.llm.memo import Memo
+
+LETTERS = regex.compile(r"\p{L}+")
 LONGEST_GRAM = 4
 UNKNOWN = "und"
-MEMO_WORDS = 300_000
+MEMO_WORDS = 60_000
 
 
 def grams(word: str, size: int) -> list[str]:
@@ -59,14 +62,12 @@ class LanguageModel:
                 return tuple(sum(x) / len(found) for x in zip(*found))
         return self.neutral
 
-    def predict(self, text: str | None, memo: dict) -> tuple[str, float]:
+    def predict(self, text: str | None, memo: Memo) -> tuple[str, float]:
         """The likeliest language of a whole text and its posterior probability under equal priors."""
         words = LETTERS.findall(text.lower()) if text else []
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        if len(memo) > MEMO_WORDS:
-            memo.clear()
-        for word in set(words).difference(memo):
+        for word in memo.missing(set(words)):
             memo[word] = self.word(word)
         logs = [sum(x) for x in zip(*map(memo.__getitem__, words))]
         best = max(logs)
@@ -119,7 +120,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf(T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())]))
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known, memo = shared.value, {}
+        known, memo = shared.value, Memo(MEMO_WORDS)
         for texts in batches:
             yield pd.DataFrame([known.predict(t, memo) for t in texts], columns=["lang", "score"])
 

@@ -33,7 +33,7 @@ from venuetrace.llm.scratch import saved
 BANDS, ROWS = 50, 7
 PERMUTATIONS = BANDS * ROWS
 BATCH = 50
-MEMO_WORDS = 400_000
+MEMO_WORDS = 100_000
 #: Classes and shingles of one side of a block.
 BLOCK_CLASSES, BLOCK_SHINGLES = 500, 500_000
 #: Words of concatenated texts that are hashed at a time, so that they stay in the processor's cache.
@@ -138,7 +138,7 @@ def _rows(sets: list[tuple]) -> pd.DataFrame:
         keys = np.tile(order, (len(full), 1))
         for r in range(ROWS):
             keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, r::ROWS])
-        short = (values >> np.uint32(24)).astype(np.uint8)
+        short = values.astype(np.uint8)  # the lowest byte: the highest is nearly always 0 for large sets
         for row, k in enumerate(full):
             found = sets[k][1]
             columns["class"][k] = int(found.sum().astype(np.int64))

@@ -19,7 +19,10 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuetrace.llm.bpe import MEMO_WORDS, byte_letters, read_definition
+from venuetrace.llm.bpe import byte_letters, read_definition
+
+#: Words whose counts a worker remembers.
+MEMO_WORDS = 300_000
 
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+""")
 
