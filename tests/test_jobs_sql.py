@@ -1,5 +1,8 @@
 """Every job with DuckDB SQL agrees with it over the test tables."""
 
+import datetime as dt
+import time
+
 import pytest
 
 from tests.conftest import assert_same_rows, duck_rows, scale_dir
@@ -61,3 +64,25 @@ def test_values_in_a_question_are_only_data(spark, data_root):
     assert questions.venue_visitors_by_sql(spark, root, values={"location": "x' OR '1'='1"}).count() == 0
     found = questions.venue_visitors_by_sql(spark, root, "SELECT count(*) AS n FROM {cases} WHERE location = :v", {"v": "'"})
     assert found.first().n == 0
+
+
+def test_questions_may_hold_braces_and_plain_table_names(spark, data_root):
+    root = scale_dir(data_root, "sf0.001")
+    ask = lambda sql: questions.venue_visitors_by_sql(spark, root, sql).first()[0]
+    expected = duck_rows(root, "SELECT count(*) FROM visits WHERE regexp_full_match(person_id, 'P[0-9]{9}')")[0][0]
+    assert ask("SELECT count(*) FROM visits WHERE person_id RLIKE '^P[0-9]{9}$'") == expected > 0
+    assert ask("WITH v AS (SELECT * FROM {visits}) SELECT count(*) FROM v, (SELECT '{}' AS x)") > 0
+
+
+def test_default_period_does_not_depend_on_the_time_zone(spark, data_root, monkeypatch):
+    root = scale_dir(data_root, "sf0.001")
+    expected = duck_rows(root, questions.VENUE_VISITORS_SQL)
+    try:
+        monkeypatch.setenv("TZ", "Asia/Singapore")
+        time.tzset()
+        assert_same_rows(questions.venue_visitors_by_sql(spark, root), expected)
+        period = {"start": dt.datetime(2024, 3, 11, 12), "end": dt.datetime(2024, 3, 25, 12)}
+        assert_same_rows(questions.venue_visitors_by_sql(spark, root, values=period), expected)
+    finally:
+        monkeypatch.undo()
+        time.tzset()

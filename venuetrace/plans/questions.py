@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 from typing import Any
 
@@ -15,10 +14,11 @@ VENUE_VISITORS = """
 SELECT v.person_id, r.name, v.events, v.first_event_ts, v.last_event_ts
 FROM (
     SELECT person_id, count(DISTINCT seq) AS events, min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts
-    FROM {visits} WHERE location = :location AND event_ts >= :start AND event_ts < :end
+    FROM visits
+    WHERE location = :location AND event_ts >= CAST(:start AS TIMESTAMP_NTZ) AND event_ts < CAST(:end AS TIMESTAMP_NTZ)
     GROUP BY person_id
 ) v
-LEFT JOIN (SELECT person_id, min_by(name, seq) AS name FROM {registrations} GROUP BY person_id) r USING (person_id)
+LEFT JOIN (SELECT person_id, min_by(name, seq) AS name FROM registrations GROUP BY person_id) r USING (person_id)
 """
 
 VENUE_VISITORS_SQL = """
@@ -35,13 +35,15 @@ GROUP BY v.person_id
 def venue_visitors_by_sql(
     spark: SparkSession, root: str, sql: str = VENUE_VISITORS, values: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Runs ``sql`` over ``{registrations}``, ``{visits}`` and ``{cases}`` with ``:name`` bound to ``values``.
+    """Runs ``sql`` over ``registrations``, ``visits`` and ``cases`` with ``:name`` bound to ``values``.
 
     Values are only data: quotes or SQL in them never change the question. By
-    default it asks who was at the busiest venue in the two weeks before 25 March.
+    default it asks who was at the busiest venue in the two weeks before 25 March;
+    its ``start`` and ``end`` are local times, as text or without a zone.
     """
-    asked = {"location": "Grand Harbour Mall", "start": dt.datetime(2024, 3, 11, 12), "end": dt.datetime(2024, 3, 25, 12)}
+    values = dict(values or {})
     if sql == VENUE_VISITORS:
-        values = asked | dict(values or {})
-    names = [n for n in ("registrations", "visits", "cases") if "{" + n + "}" in sql]
-    return query_folder(spark, root, sql, names, values)
+        asked = {"location": "Grand Harbour Mall", "start": "2024-03-11 12:00:00", "end": "2024-03-25 12:00:00"} | values
+        # As text, a time doesn't depend on the time zone of the process that asks.
+        values = asked | {name: str(asked[name]) for name in ("start", "end")}
+    return query_folder(spark, root, sql, ("registrations", "visits", "cases"), values)
