@@ -3,9 +3,13 @@
 A page becomes a stream of text blocks. Those in menus, adverts, forms and the like
 are marked by their element. The streams of a host's pages are concatenated, and
 the suffix array of the block hashes shows on how many pages each run of blocks
-stands. A large host is searched in parts, whose counts are added up. Runs that stand
-on several pages are boilerplate, wherever they are; all other blocks are kept. An
-article that consists mostly of such runs is kept whole, as it's a copy of others.
+stands. A large host is searched in parts, whose counts are added up. Every longer
+repeated run is covered by runs of ``RUN`` blocks, so only those are counted.
+
+Outside articles, runs that stand on several pages are boilerplate. Inside an article,
+repetition alone proves nothing, as articles quote each other: there, a run is
+boilerplate only if it stands on most pages of its host. An article that consists mostly
+of such runs is kept whole, as it's a copy of others. All other blocks are kept.
 """
 
 from __future__ import annotations
@@ -41,8 +45,11 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 SPACE = re.compile(r"\s+")
 OTHER, ARTICLE, SIDE = 0, 1, 2
 PAGES_PER_PART = 2_000
+BYTES_PER_PART = 64 << 20
 RUN = 2
+#: On how many pages of a host a run is boilerplate outside articles, and inside them, where it also needs a share of all pages.
 LEAST_PAGES = 3
+LEAST_ARTICLE_PAGES, LEAST_ARTICLE_SHARE = 20, 0.5
 
 
 def page_blocks(page: str | None) -> list[tuple[int, str]]:
@@ -123,11 +130,15 @@ def joined(pages: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(streams), np.repeat(np.arange(len(streams)), list(map(len, streams)))
 
 
-def main_text(places: list[int], blocks: list[str], common: np.ndarray) -> str:
-    """The blocks that aren't side matter or ``common``; an article that is mostly common stays whole."""
-    article = [(len(b), c) for p, b, c in zip(places, blocks, common) if p == ARTICLE]
-    copied = 2 * sum(n for n, c in article if c) > sum(n for n, _ in article)
-    return "\n".join(b for p, b, c in zip(places, blocks, common) if p != SIDE and (not c or (copied and p == ARTICLE)))
+def main_text(places: list[int], blocks: list[str], repeated: np.ndarray, everywhere: np.ndarray) -> str:
+    """The blocks that aren't side matter, ``repeated`` outside an article or ``everywhere`` inside it.
+
+    An article that mostly stands everywhere stays whole.
+    """
+    article = [(len(b), e) for p, b, e in zip(places, blocks, everywhere) if p == ARTICLE]
+    copied = 2 * sum(n for n, e in article if e) > sum(n for n, _ in article)
+    dropped = {SIDE: lambda r, e: True, OTHER: lambda r, e: r, ARTICLE: lambda r, e: e and not copied}
+    return "\n".join(b for p, b, r, e in zip(places, blocks, repeated, everywhere) if not dropped[p](r, e))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -162,21 +173,26 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def assemble(group: pd.DataFrame, common: pd.DataFrame) -> pd.DataFrame:
         tokens, pages = joined(group["tokens"])
-        marks = np.split(covered(np.isin(run_hashes(tokens), common["run"])), np.flatnonzero(np.diff(pages)) + 1)
-        texts = [main_text(p, b, c[1:]) for p, b, c in zip(group["places"], group["blocks"], marks)]
+        hashes, cuts = run_hashes(tokens), np.flatnonzero(np.diff(pages)) + 1
+        marks = [np.split(covered(np.isin(hashes, found)), cuts) for found in (common["run"], common["run"][common["everywhere"]])]
+        texts = [main_text(p, b, r[1:], e[1:]) for p, b, r, e in zip(group["places"], group["blocks"], *marks)]
         return pd.DataFrame({"page_id": group["page_id"], "url": group["url"], "text": texts, "n_chars": list(map(len, texts))})
 
     given = pages.select("page_id", "url", "html", F.coalesce(urls.host(F.col("url")), F.lit("")).alias("host"))
-    sizes = given.groupBy("host").agg(F.ceil(F.count("*") / PAGES_PER_PART).alias("parts"))
+    parts = F.greatest(F.ceil(F.count("*") / PAGES_PER_PART), F.ceil(F.sum(F.octet_length("html")) / BYTES_PER_PART), F.lit(1))
+    sizes = saved(given.groupBy("host").agg(parts.alias("parts"), F.count("*").alias("host_pages")), "page-texts")
+    sizes = F.broadcast(sizes) if sizes.count() <= 100_000 else sizes
     columns = f"page_id {dict(given.dtypes)['page_id']}, url string"
     given = (
-        given.join(F.broadcast(sizes) if sizes.count() <= 100_000 else sizes, "host")
+        given.join(sizes, "host")
         .withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("parts")))
         .select("page_id", "url", "html", "host", "part")
     )
     tokens = given.select("html", "host", "part").mapInPandas(lambda b: read(b, False), "host string, part long, tokens array<long>")
     counts = saved(tokens.groupBy("host", "part").applyInPandas(count, "host string, part long, run long, pages long"), "page-texts")
-    common = counts.groupBy("host", "run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= LEAST_PAGES).select("host", "run")
+    common = counts.groupBy("host", "run").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= LEAST_PAGES).join(sizes, "host")
+    everywhere = (F.col("pages") >= LEAST_ARTICLE_PAGES) & (F.col("pages") >= LEAST_ARTICLE_SHARE * F.col("host_pages"))
+    common = common.select("host", "run", everywhere.alias("everywhere"))
     common = counts.select("host", "part", "run").join(common, ["host", "run"])
     blocks = given.mapInPandas(lambda b: read(b, True), f"host string, part long, tokens array<long>, {columns}, places array<int>, blocks array<string>")
     return blocks.groupBy("host", "part").cogroup(common.groupBy("host", "part")).applyInPandas(assemble, f"{columns}, text string, n_chars long")
