@@ -6,8 +6,10 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck_rows, scale_dir
 from venuetrace.operators import nightly, storing
+from venuetrace.operators.followup import possible_exposures
+from venuetrace.operators.outbreaks import case_clusters
 from venuetrace.operators.spread import onward_contacts
-from venuetrace.operators.stays import misjudged_exposures, venue_peak_occupancy
+from venuetrace.operators.stays import ids_in_two_places, misjudged_exposures, venue_peak_occupancy
 from venuetrace.plans import followup
 from venuetrace.schemas import CASES, VISITS
 from venuetrace.sources import store
@@ -15,6 +17,9 @@ from venuetrace.sources import store
 JOBS = [
     ("venue_peak_occupancy", followup.venue_peak_occupancy, followup.VENUE_PEAK_OCCUPANCY_SQL),
     ("misjudged_exposures", followup.misjudged_exposures, followup.MISJUDGED_EXPOSURES_SQL),
+    ("possible_exposures", followup.possible_exposures, followup.POSSIBLE_EXPOSURES_SQL),
+    ("ids_in_two_places", followup.ids_in_two_places, followup.IDS_IN_TWO_PLACES_SQL),
+    ("case_clusters", followup.case_clusters, followup.CASE_CLUSTERS_SQL),
     ("onward_contacts", followup.onward_contacts, followup.ONWARD_CONTACTS_SQL),
     ("exposed_families", followup.exposed_families, followup.EXPOSED_FAMILIES_SQL),
     ("late_logged_exposures", followup.late_logged_exposures, followup.LATE_LOGGED_EXPOSURES_SQL),
@@ -100,6 +105,47 @@ def test_rule_and_stays_disagree_between_visits_and_past_midnight(spark):
     assert found == {("A", 1, "rule_only"), ("B", 2, "stay_only")}
 
 
+def test_missing_entries_and_exits_hide_exposures(spark):
+    visits = _log(
+        spark,
+        ("A", "Bar", _at(20, 9), None),  # never left
+        ("B", "Bar", None, _at(20, 12)),  # never entered, left as the case was there
+        ("C", "Bar", _at(20, 9), None),
+        ("C", "Gym", _at(20, 11), None),  # went on elsewhere before the case
+        ("D", "Bar", _at(20, 9), _at(20, 13)),  # exposed
+        ("E", "Bar", _at(20, 12), None),
+        ("E", "Gym", _at(20, 12), None),  # one of two events at the latest instant is enough
+        ("F", "Bar", _at(19, 9), None),  # another date
+        ("G", "Gym", _at(20, 12), None),
+        ("G", "Bar", None, _at(20, 13)),  # seen elsewhere as the case was at the bar
+    )
+    cases = spark.createDataFrame([(1, "Bar", _at(20, 12))], CASES)
+    found = {(r.person_id, r.missing, r.event_ts) for r in possible_exposures(visits.union(visits), cases).collect()}
+    assert found == {("A", "Check-out", _at(20, 9)), ("B", "Check-in", _at(20, 12)), ("E", "Check-out", _at(20, 12))}
+
+
+def test_an_id_in_two_places_across_midnight(spark):
+    visits = _log(
+        spark,
+        ("A", "Bar", _at(20, 22), _at(21, 2)),
+        ("A", "Gym", _at(20, 23), _at(21, 1)),
+        ("A", "Spa", _at(21, 0, 30), _at(21, 1, 30)),
+        ("B", "Bar", _at(20, 9), _at(20, 10)),
+        ("B", "Gym", _at(20, 10), _at(20, 11)),  # begins as the other ends
+        ("C", "Bar", _at(20, 9), _at(20, 11)),
+        ("C", "Gym", _at(20, 10), _at(20, 10)),  # an instant only
+    )
+    assert [tuple(r) for r in ids_in_two_places(visits.union(visits)).collect()] == [("A", 9000.0, 3, _at(20, 23))]
+
+
+def test_cases_are_linked_by_people_and_days(spark):
+    ends = lambda day, venue, *people: [(p, venue, _at(day, 9), _at(day, 11)) for p in people]
+    visits = _log(spark, *ends(1, "Bar", "A", "B"), *ends(15, "Gym", "A"), *ends(29, "Spa", "A"), *ends(30, "Pub", "B"), *ends(30, "Zoo", "B", "C"))
+    times = [(1, "Bar", _at(1, 10)), (2, "Gym", _at(15, 10)), (3, "Spa", _at(29, 10, 1)), (4, "Pub", _at(30, 10)), (5, "Zoo", _at(30, 9)), (6, "Inn", _at(30, 9))]
+    found = {tuple(r)[0]: tuple(r)[3:] for r in case_clusters(visits, spark.createDataFrame(times, CASES)).collect()}
+    assert found == {1: (1, 2, 2), 2: (1, 2, 2), 3: (3, 1, 1), 4: (4, 2, 2), 5: (4, 2, 2), 6: (6, 1, 0)}
+
+
 def test_nightly_run_stopped_after_any_write_can_be_repeated(spark, data_root, tmp_path, monkeypatch):
     root = scale_dir(data_root, "sf0.001")
     expected = duck_rows(root, followup.NIGHTLY_TRACING_RUN_SQL)

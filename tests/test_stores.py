@@ -13,7 +13,7 @@ from venuetrace.operators import exposure, exposure_store, identity, ingest, reg
 from venuetrace.plans import ingest as ingest_plans
 from venuetrace.plans import stores
 from venuetrace.schemas import CASES, LOGINS, REGISTRATIONS, VISITS
-from venuetrace.sources.store import REJECTED_STORE, append_visits, read_store, read_visits
+from venuetrace.sources.store import REJECTED_STORE, append_visits, merge_visit_files, read_store, read_visits
 from venuetrace.sources.tables import read_table, read_table_stream
 from venuetrace.streaming import jobs as streams
 
@@ -244,3 +244,37 @@ def test_batches_ingested_into_one_folder_keep_all_rows(spark, data_root, tmp_pa
             job(spark, f"{tmp_path}/in{half}", f"{tmp_path}/{table}")
         found = spark.read.parquet(f"{tmp_path}/{table}/{stored}").select("seq").collect()
         assert sorted(found) == sorted(rows(given).select("seq").collect())
+
+
+def test_merged_visit_log_has_few_files_and_survives_stops_and_replays(spark, data_root, tmp_path, monkeypatch):
+    log = str(tmp_path / "visits")
+    visits = spark.read.parquet(f"{scale_dir(data_root, 'sf0.001')}/visits.parquet").where("event_ts < '2024-01-05'")
+    batches = {f"b{i}": visits.where(F.pmod(F.hash("seq", "person_id"), F.lit(4)) == i) for i in range(4)}
+    stored = lambda: read_visits(spark, log).select(*VISITS.names)
+    for name in ("b0", "b1", "b2"):
+        append_visits(batches[name], log, name)
+    first_three = [tuple(r) for name in ("b0", "b1", "b2") for r in batches[name].collect()]
+
+    with monkeypatch.context() as patched:  # stopped between writing the rows and counting the merge
+
+        def stop(*_):
+            raise RuntimeError("stopped")
+
+        patched.setattr("pyspark.sql.classic.dataframe.DataFrame.coalesce", stop)
+        with pytest.raises(RuntimeError):
+            merge_visit_files(spark, log)
+    assert_same_rows(stored(), first_three)
+    for _ in range(2):
+        merge_visit_files(spark, log)
+        append_visits(batches["b1"], log, "b1")
+        assert_same_rows(stored(), first_three)
+    dates = visits.select(F.to_date("event_ts")).distinct().count()
+    assert len(stored().inputFiles()) == dates
+
+    for _ in range(2):  # later batches are added, replayed and merged in turn
+        append_visits(batches["b3"], log, "b3")
+        assert_same_rows(stored(), visits.collect())
+        merge_visit_files(spark, log)
+        assert_same_rows(stored(), visits.collect())
+        assert len(stored().inputFiles()) == dates
+    assert {r.batch_id for r in read_visits(spark, log).select("batch_id").distinct().collect()} == set(batches)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuetrace.config import DEFAULT_AS_OF, LOOKBACK_DAYS
-from venuetrace.operators.exposure import exposure_evidence, first_matching_stay
+from venuetrace.config import CHECK_IN, CHECK_OUT, DEFAULT_AS_OF, LOOKBACK_DAYS
+from venuetrace.functions.times import lookback_cutoff
+from venuetrace.operators.exposure import exposure_evidence, first_matching_stay, recent_cases, visits_from
 from venuetrace.operators.identity import successful_logins
 from venuetrace.operators.logins import login_exposure_alerts
 
@@ -26,6 +27,30 @@ def exposed_families(visits: DataFrame, cases: DataFrame, as_of=DEFAULT_AS_OF, d
     return together.where(F.col("exposed") == F.size("person_ids")).select(*case)
 
 
+def possible_exposures(visits: DataFrame, cases: DataFrame, as_of=DEFAULT_AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """People whose missing entry or exit may hide an exposure to a recent case: ``missing`` says which.
+
+    Someone who entered the case's venue before it and logged nothing more until the
+    case may still have been there, and so may someone whose first event after the
+    case is leaving the venue. Events at other venues on that date count as well.
+    """
+    log = visits_from(visits, lookback_cutoff(as_of, days).date())
+    log = log.select("person_id", "location", "event_ts", "status", F.to_date("event_ts").alias("event_date"))
+    case = recent_cases(cases, as_of, days).select(F.col("seq").alias("case_seq"), "location", "case_ts", F.to_date("case_ts").alias("event_date"))
+    entered = F.when((F.col("status") == CHECK_IN) & (F.col("event_ts") <= F.col("case_ts")), F.col("event_ts"))
+    left = F.when((F.col("status") == CHECK_OUT) & (F.col("event_ts") >= F.col("case_ts")), F.col("event_ts"))
+    seen = log.join(case, ["location", "event_date"]).where(entered.isNotNull() | left.isNotNull())
+    seen = seen.groupBy("person_id", "event_date", "case_seq", "location", "case_ts").agg(F.max(entered).alias("entered"), F.min(left).alias("left"))
+    lone = seen.where(F.col("entered").isNull() | F.col("left").isNull())
+    lone = lone.withColumn("missing", F.when(F.col("left").isNull(), CHECK_OUT).otherwise(CHECK_IN)).withColumn("shown_ts", F.coalesce("entered", "left"))
+    before = (F.col("event_ts") > F.col("entered")) & (F.col("event_ts") <= F.col("case_ts"))
+    after = (F.col("event_ts") < F.col("left")) & (F.col("event_ts") >= F.col("case_ts"))
+    events = log.select(F.col("person_id").alias("who"), F.col("event_date").alias("date"), "event_ts")
+    between = (F.col("who") == F.col("person_id")) & (F.col("date") == F.col("event_date")) & (before | after)
+    alone = lone.join(events, between, "left_anti")
+    return alone.select("person_id", "case_seq", "location", "case_ts", "missing", F.col("shown_ts").alias("event_ts"))
+
+
 def late_logged_exposures(
     visits: DataFrame,
     receipts: DataFrame,

@@ -71,6 +71,28 @@ def venue_peak_occupancy(visits: DataFrame) -> DataFrame:
     return people.join(peaks, place).select(*place, "people", "peak_people", "peak_ts")
 
 
+def ids_in_two_places(visits: DataFrame) -> DataFrame:
+    """IDs that were inside two or more venues at once for longer than an instant, so several people may use them.
+
+    Returns ``person_id, overlap_seconds, most_venues, first_ts``. Stays are cut at
+    midnight and swept by person and date, which spreads a frequent visitor over many
+    tasks. Stays at one venue touch at most, so the stays open at a time are venues.
+    """
+    midnight = F.col("event_date").cast("timestamp_ntz")
+    begin, end = F.greatest("entry_ts", midnight), F.least("exit_ts", midnight + F.expr("INTERVAL 1 DAY"))
+    pieces = _by_date(actual_stays(visits)).select("person_id", "event_date", begin.alias("begin"), end.alias("end"))
+    turns = F.inline(F.array(*(F.struct(F.col(c).alias("at"), F.lit(n).alias("change")) for c, n in (("begin", 1), ("end", -1)))))
+    day = ["person_id", "event_date"]
+    turns = pieces.where(F.col("begin") < F.col("end")).select(*day, turns).groupBy(*day, "at").agg(F.sum("change").alias("change"))
+    order = Window.partitionBy(*day).orderBy("at")
+    venues = F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    lasts = F.timestamp_diff("MICROSECOND", "at", F.lead("at").over(order))
+    inside = turns.select("person_id", "at", venues.alias("venues"), lasts.alias("lasts")).where(F.col("venues") > 1)
+    return inside.groupBy("person_id").agg(
+        (F.sum("lasts") / 1e6).alias("overlap_seconds"), F.max("venues").alias("most_venues"), F.min("at").alias("first_ts")
+    )
+
+
 def misjudged_exposures(visits: DataFrame, cases: DataFrame) -> DataFrame:
     """People and cases on which the exposure rule and the actual stays disagree.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from venuetrace.config import DEFAULT_AS_OF, LOOKBACK_DAYS
-from venuetrace.operators import followup, spread, stays
+from venuetrace.operators import followup, outbreaks, spread, stays
 from venuetrace.operators.ingest import ingest_declarations
 from venuetrace.operators.nightly import nightly_run
 from venuetrace.plans.exposure import EXPOSURES_SQL, FIRST_MATCHING_STAY_SQL, STAYS_COVERING_CASES_SQL
@@ -37,6 +37,21 @@ def exposed_families(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days:
     return followup.exposed_families(*read_tables(spark, root, "visits", "cases"), as_of, days)
 
 
+def possible_exposures(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """People to ask whether they met a case, as their entry or exit is missing."""
+    return followup.possible_exposures(*read_tables(spark, root, "visits", "cases"), as_of, days)
+
+
+def ids_in_two_places(spark: SparkSession, root: str) -> DataFrame:
+    """IDs that several people seem to use."""
+    return stays.ids_in_two_places(read_table(spark, root, "visits"))
+
+
+def case_clusters(spark: SparkSession, root: str, days: int = outbreaks.LINK_DAYS) -> DataFrame:
+    """Cases grouped by outbreak."""
+    return outbreaks.case_clusters(*read_tables(spark, root, "visits", "cases"), days)
+
+
 def late_logged_exposures(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Exposures that the person's latest login could not yet show."""
     tables = read_tables(spark, root, "visits", "visit_receipts", "cases", "logins", "registrations")
@@ -105,6 +120,40 @@ v AS (SELECT *, 'rule_only' AS verdict FROM (FROM ruled EXCEPT FROM held)
 SELECT v.person_id, v.case_seq, c.location, c.case_ts, v.verdict FROM v JOIN cases c ON c.seq = v.case_seq
 """
 
+IDS_IN_TWO_PLACES_SQL = f"""
+WITH s AS ({ACTUAL_STAYS_SQL}),
+t AS (SELECT person_id, entry_ts AS since FROM s UNION SELECT person_id, exit_ts FROM s),
+p AS (SELECT person_id, since, lead(since) OVER (PARTITION BY person_id ORDER BY since) AS until FROM t),
+n AS (SELECT p.person_id, p.since, p.until, count(DISTINCT s.location) AS venues FROM p JOIN s
+      ON s.person_id = p.person_id AND s.entry_ts <= p.since AND s.exit_ts >= p.until GROUP BY ALL HAVING venues > 1)
+SELECT person_id, CAST(sum(epoch_us(until) - epoch_us(since)) AS BIGINT) / 1e6 AS overlap_seconds, max(venues) AS most_venues, min(since) AS first_ts
+FROM n GROUP BY person_id
+"""
+
+POSSIBLE_EXPOSURES_SQL = f"""
+WITH e AS (SELECT DISTINCT v.person_id, v.location AS venue, v.event_ts, v.status, c.seq AS case_seq, c.location, c.case_ts
+           FROM visits v JOIN cases c ON CAST(v.event_ts AS DATE) = CAST(c.case_ts AS DATE)
+           WHERE c.case_ts >= TIMESTAMP '2024-03-25 12:00:00' - INTERVAL 14 DAY),
+b AS (SELECT *, 'Check-out' AS missing FROM e WHERE event_ts <= case_ts
+      QUALIFY event_ts = max(event_ts) OVER (PARTITION BY person_id, case_seq)),
+a AS (SELECT *, 'Check-in' AS missing FROM e WHERE event_ts >= case_ts
+      QUALIFY event_ts = min(event_ts) OVER (PARTITION BY person_id, case_seq)),
+f AS (SELECT * FROM b WHERE status = 'Check-in' UNION ALL SELECT * FROM a WHERE status = 'Check-out')
+SELECT person_id, case_seq, location, case_ts, missing, event_ts FROM f
+WHERE venue = location AND (person_id, case_seq) NOT IN (SELECT (person_id, case_seq) FROM ({EXPOSURES_SQL}))
+"""
+
+CASE_CLUSTERS_SQL = f"""
+WITH RECURSIVE e AS (SELECT person_id, case_seq, case_ts FROM ({ALL_EVIDENCE_SQL})),
+l AS (SELECT DISTINCT x.case_seq AS a, y.case_seq AS b FROM e x JOIN e y USING (person_id)
+      WHERE x.case_ts BETWEEN y.case_ts - INTERVAL 14 DAY AND y.case_ts + INTERVAL 14 DAY),
+r AS (SELECT seq AS case_seq, seq AS other FROM cases UNION SELECT r.case_seq, l.b FROM r JOIN l ON l.a = r.other),
+k AS (SELECT case_seq, min(other) AS cluster_id, count(*) AS cluster_cases FROM r GROUP BY case_seq),
+p AS (SELECT k.cluster_id, count(DISTINCT e.person_id) AS people FROM k LEFT JOIN e USING (case_seq) GROUP BY ALL)
+SELECT k.case_seq, c.location, c.case_ts, k.cluster_id, k.cluster_cases, p.people AS cluster_people
+FROM k JOIN cases c ON c.seq = k.case_seq JOIN p USING (cluster_id)
+"""
+
 ONWARD_CONTACTS_SQL = f"""
 WITH RECURSIVE p AS (
   SELECT * FROM (
