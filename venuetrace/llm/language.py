@@ -15,11 +15,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuetrace.llm.memo import Memo
+from venuetrace.llm.scratch import saved
 
 LETTERS = regex.compile(r"\p{L}+")
 LONGEST_GRAM = 4
@@ -75,14 +76,14 @@ class LanguageModel:
 
 
 def learn_languages(
-    documents: DataFrame, sample_documents: int = 20_000, features: int = 60_000
+    documents: DataFrame, sample_documents: int = 20_000, features: int = 15_000
 ) -> LanguageModel:
     """Fits a model on the ``text`` and ``lang`` of the given rows.
 
     ``sample_documents`` bounds the rows it learns from (about so many, chosen by
-    a hash of the text when there are more) and ``features`` bounds the model to
-    the most frequent words and n-grams, so it is small enough to send to every
-    task. Rows without text or language teach nothing; without any such row the
+    a hash of the text when there are more). Each language brings its own
+    ``features`` most frequent words and n-grams, so a rare language isn't crowded
+    out, and the model is small enough to send to every task. Rows without text or language teach nothing; without any such row the
     model knows no language and calls every text undetermined.
     """
     labelled = documents.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
@@ -103,14 +104,11 @@ def learn_languages(
                             found[gram] += n
                 yield pd.DataFrame({"feature": list(found), "lang": lang, "n": list(found.values())})
 
-    counts = labelled.mapInPandas(count, "feature string, lang string, n long").groupBy("feature", "lang").agg(F.sum("n").alias("n"))
-    by_feature = (
-        counts.groupBy("feature")
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("langs"))
-        .orderBy(F.desc("total"), "feature")
-        .limit(features)
-    )
-    return LanguageModel([(row.feature, x.lang, x.n) for row in by_feature.collect() for x in row.langs])
+    found = labelled.mapInPandas(count, "feature string, lang string, n long")
+    counts = saved(found.groupBy("feature", "lang").agg(F.sum("n").alias("n")), "languages")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "feature"))
+    frequent = counts.withColumn("place", place).where(F.col("place") <= features).select("feature").distinct()
+    return LanguageModel([(row.feature, row.lang, row.n) for row in counts.join(frequent, "feature").collect()])
 
 
 def identify(text: Column, model: LanguageModel) -> Column:
