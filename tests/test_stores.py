@@ -15,6 +15,7 @@ from venuetrace.plans import stores
 from venuetrace.schemas import CASES, LOGINS, REGISTRATIONS, VISITS
 from venuetrace.sources.store import REJECTED_STORE, append_visits, merge_visit_files, read_store, read_visits
 from venuetrace.sources.tables import read_table, read_table_stream
+from venuetrace.streaming import crowd
 from venuetrace.streaming import jobs as streams
 
 JOBS = [
@@ -27,6 +28,7 @@ JOBS = [
     ("stream_registrations", stores.stream_registrations, stores.STREAM_REGISTRATIONS_SQL),
     ("stream_officer_audit", stores.stream_officer_audit, stores.STREAM_OFFICER_AUDIT_SQL),
     ("stream_login_alerts", stores.stream_login_alerts, stores.STREAM_LOGIN_ALERTS_SQL),
+    ("stream_venue_crowd", stores.stream_venue_crowd, stores.STREAM_VENUE_CROWD_SQL),
 ]
 
 
@@ -278,3 +280,38 @@ def test_merged_visit_log_has_few_files_and_survives_stops_and_replays(spark, da
         assert_same_rows(stored(), visits.collect())
         assert len(stored().inputFiles()) == dates
     assert {r.batch_id for r in read_visits(spark, log).select("batch_id").distinct().collect()} == set(batches)
+
+
+def test_crowd_counts_late_and_replayed_rows_over_restarts(spark, tmp_path, monkeypatch):
+    at = lambda hour, minute=0: dt.datetime(2024, 3, 25, hour, minute)
+    batches = [
+        [(1, "a", "Mall", at(9), "Check-in"), (2, "b", "Mall", at(9, 30), "Check-in"), (3, "a", "Park", at(8), "Check-in")],
+        [(1, "a", "Mall", at(9), "Check-in"), (4, "a", "Mall", at(11), "Check-out")],  # a replay and an exit
+        [(5, "b", "Mall", at(9, 10), "Check-out"), (6, "c", "Mall", at(13), "Check-in")],  # logged late; after the instant
+        [(7, "a", "Park", at(8), "Check-out"), (8, "d", "Gym", at(12), "Check-in"), (9, "e", "Gym", at(0) - dt.timedelta(1), "Check-in")],
+    ]
+    expected = [
+        {("Mall", 2, at(9, 30)), ("Park", 1, at(8))},
+        {("Mall", 1, at(11)), ("Park", 1, at(8))},
+        {("Mall", 1, at(11)), ("Park", 1, at(8))},
+        {("Mall", 1, at(11)), ("Park", 0, at(8)), ("Gym", 1, at(12))},
+    ]
+
+    def run():
+        visits = read_table_stream(spark, str(tmp_path), "visits")
+        query = streams.stream_venue_crowd(visits, at(12), f"{tmp_path}/crowd", f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+
+    for rows, counts in zip(batches, expected):
+        spark.createDataFrame(rows, VISITS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/visits.parquet")
+
+        def write_and_stop(*given):
+            crowd.store_crowd(*given)
+            raise RuntimeError("stopped")
+
+        with monkeypatch.context() as patched:  # stopped after the write, before the batch counts as done
+            patched.setattr(streams, "store_crowd", write_and_stop)
+            with pytest.raises(StreamingQueryException):
+                run()
+        run()
+        assert {tuple(r) for r in crowd.read_crowd(spark, f"{tmp_path}/crowd").collect()} == counts

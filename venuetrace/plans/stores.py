@@ -23,6 +23,7 @@ from venuetrace.sources.store import (
 from venuetrace.sources.tables import read_table, read_table_stream
 from venuetrace.sources.workspace import new_run_folder
 from venuetrace.streaming import jobs as streams
+from venuetrace.streaming.crowd import read_crowd
 from venuetrace.plans.exposure import EXPOSURES_SQL
 from venuetrace.plans.ingest import (
     INGEST_DECLARATIONS_SQL,
@@ -159,6 +160,13 @@ def stream_login_alerts(spark: SparkSession, root: str, out: str | None = None)
     return read_store(spark, f"{out}/alerts", LOGIN_ALERTS).select(*LOGIN_ALERTS.names)
 
 
+def stream_venue_crowd(spark: SparkSession, root: str, out: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Streams the visits into the counts of people inside each venue; returns the current counts."""
+    out = out or new_run_folder(spark, "stream_venue_crowd")
+    _run(streams.stream_venue_crowd(read_table_stream(spark, root, "visits"), as_of, f"{out}/crowd", f"{out}/checkpoint"))
+    return read_crowd(spark, f"{out}/crowd")
+
+
 # DuckDB SQL over the same tables: each stored or streamed table equals a batch answer.
 APPEND_VISITS_IDEMPOTENT_SQL = f"""
 SELECT seq, person_id, location, event_ts, status FROM visits
@@ -180,3 +188,12 @@ STREAM_DECLARATIONS_SQL = INGEST_DECLARATIONS_SQL
 STREAM_REGISTRATIONS_SQL = INGEST_REGISTRATIONS_SQL
 STREAM_OFFICER_AUDIT_SQL = VERIFY_OFFICERS_SQL
 STREAM_LOGIN_ALERTS_SQL = LOGIN_EXPOSURE_ALERTS_SQL
+
+STREAM_VENUE_CROWD_SQL = f"""
+WITH latest AS (
+  SELECT location, person_id, max(event_ts) AS last_ts, arg_max(status, (event_ts, seq)) AS status
+  FROM visits WHERE event_ts BETWEEN date_trunc('day', TIMESTAMP '{DEFAULT_AS_OF}') AND TIMESTAMP '{DEFAULT_AS_OF}'
+  GROUP BY location, person_id)
+SELECT location, count(*) FILTER (status = 'Check-in') AS people_inside, max(last_ts) AS last_event_ts
+FROM latest GROUP BY location
+"""
