@@ -22,7 +22,9 @@ class Memo(dict):
         if len(self) > self.limit:
             self.older = dict(self)
             self.clear()
-        absent = keys.difference(self)
-        for key in absent.intersection(self.older):
+        # Set methods would go through the whole memo here, and not only through the keys.
+        absent = {key for key in keys if key not in self}
+        again = {key for key in absent if key in self.older}
+        for key in again:
             self[key] = self.older[key]
-        return absent.difference(self)
+        return absent - again
