@@ -28,7 +28,7 @@ from venuetrace.llm.memo import Memo
 PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Where white space forms a longer run, its pieces depend on what follows it.
 LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
-MEMO_WORDS = 100_000
+MEMO_WORDS = 200_000
 BLOCK_CHARS = 2_000_000
 
 
