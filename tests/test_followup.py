@@ -166,3 +166,15 @@ def test_nightly_run_stopped_after_any_write_can_be_repeated(spark, data_root, t
         assert_same_rows(followup.nightly_tracing_run(spark, root, str(tmp_path)), expected)
     told = spark.read.schema("person_id string").parquet(f"{tmp_path}/to_tell").collect()
     assert sorted(r.person_id for r in told) == sorted(r[0] for r in expected if r[3])
+
+
+def _moved_rows(df):
+    """The plan beneath the last window: what is dealt to the tasks that find stays."""
+    return df._jdf.queryExecution().optimizedPlan().toString().rsplit("\n", 1)[0].rsplit("Window [", 1)[1]
+
+
+@pytest.mark.parametrize("job", [ids_in_two_places, misjudged_exposures])
+def test_stays_are_found_without_doubling_the_log(spark, job):
+    visits, cases = (spark.createDataFrame([], t) for t in (VISITS, CASES))
+    plan = _moved_rows(job(visits, cases) if job is misjudged_exposures else job(visits))
+    assert "Generate" not in plan.split("Union")[0].split("Join")[0]

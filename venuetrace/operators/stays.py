@@ -19,21 +19,31 @@ def actual_stays(visits: DataFrame) -> DataFrame:
     """``person_id, location, entry_ts, exit_ts`` of every stay; log order and repeated rows change nothing.
 
     An instant with both an entry and an exit is a stay of no length, and also ends
-    the stay before it and begins the next. Events are looked at by the day: each day
-    also sees the events of the next, so a frequent visitor is spread over many tasks.
+    the stay before it and begins the next. The log is dealt once, by person, venue and
+    day, so a frequent visitor is spread over many tasks. Only an entry that ends its
+    day and an exit that begins one are looked at again, to find stays past midnight.
     """
     has = lambda status: F.max(F.col("status") == status)
-    instants = visits.groupBy("person_id", "location", "event_ts").agg(has(CHECK_IN).alias("enters"), has(CHECK_OUT).alias("leaves"))
-    own = F.to_date("event_ts")
-    seen = instants.withColumn("day", F.explode(F.array(own, F.date_sub(own, 1))))
-    order = Window.partitionBy("person_id", "location", "day").orderBy("event_ts")
+    day = ["person_id", "location", "day"]
+    log = visits.select("person_id", "location", F.to_date("event_ts").alias("day"), "event_ts", "status").repartition(*day)
+    instants = log.groupBy(*day, "event_ts").agg(has(CHECK_IN).alias("enters"), has(CHECK_OUT).alias("leaves"))
+    order = Window.partitionBy(*day).orderBy("event_ts")
     following = F.lead(F.struct("event_ts", "leaves")).over(order)
-    seen = seen.withColumn("following", following).where((F.col("day") == own) & F.col("enters"))
+    seen = instants.withColumns({"following": following, "place": F.row_number().over(order)})
     exits = F.array(
         F.when(F.col("leaves"), F.col("event_ts")), F.when(F.col("following.leaves"), F.col("following.event_ts"))
     )
-    stays = seen.select("person_id", "location", F.col("event_ts").alias("entry_ts"), F.explode(exits).alias("exit_ts"))
-    return stays.where(F.col("exit_ts").isNotNull())
+    stays = seen.where("enters").select("person_id", "location", F.col("event_ts").alias("entry_ts"), F.explode(exits).alias("exit_ts"))
+    last_entry = F.when(F.col("enters") & F.col("following").isNull(), F.col("event_ts"))
+    first_exit = F.when(F.col("leaves") & (F.col("place") == 1), F.col("event_ts"))
+    ends = F.array(
+        F.struct(F.col("day").alias("night"), last_entry.alias("entry_ts"), F.lit(None).cast("timestamp_ntz").alias("exit_ts")),
+        F.struct(F.date_sub("day", 1).alias("night"), F.lit(None).cast("timestamp_ntz").alias("entry_ts"), first_exit.alias("exit_ts")),
+    )
+    ends = seen.where(last_entry.isNotNull() | first_exit.isNotNull()).select("person_id", "location", F.inline(ends))
+    nights = ends.where("entry_ts IS NOT NULL OR exit_ts IS NOT NULL").groupBy("person_id", "location", "night")
+    overnight = nights.agg(F.max("entry_ts").alias("entry_ts"), F.max("exit_ts").alias("exit_ts")).where("entry_ts IS NOT NULL").drop("night")
+    return stays.unionByName(overnight).where(F.col("exit_ts").isNotNull())
 
 
 def _by_date(stays: DataFrame) -> DataFrame:
