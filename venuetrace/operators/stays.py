@@ -65,20 +65,21 @@ def venue_peak_occupancy(visits: DataFrame) -> DataFrame:
         "person_id", *place, F.greatest("entry_ts", midnight).alias("begin"), F.col("exit_ts").alias("end")
     )
     goes_on = F.col("end") > F.col("begin")
-    begins = pieces.select("person_id", *place, F.col("begin").alias("at"), F.lit(False).alias("was_in"), goes_on.alias("stays_in"))
     today = F.to_date("end") == F.col("event_date")
-    ends = pieces.where(goes_on & today).select("person_id", *place, F.col("end").alias("at"), F.lit(True).alias("was_in"), F.lit(False).alias("stays_in"))
+    turn = lambda at, was_in, stays_in: F.struct(F.col(at).alias("at"), was_in.alias("was_in"), stays_in.alias("stays_in"))
+    turns = F.array(turn("begin", F.lit(False), goes_on), F.when(goes_on & today, turn("end", F.lit(True), F.lit(False))))
     # What an instant changes for one person: stays that touch are one presence.
-    turns = begins.unionByName(ends).groupBy("person_id", *place, "at").agg(F.max("was_in").alias("was_in"), F.max("stays_in").alias("stays_in"))
+    turns = pieces.where("location IS NOT NULL").select("person_id", *place, F.inline(turns)).where("at IS NOT NULL")
+    turns = turns.repartition("person_id", *place).groupBy("person_id", *place, "at").agg(F.max("was_in").alias("was_in"), F.max("stays_in").alias("stays_in"))
+    own = Window.partitionBy("person_id", *place).orderBy("at")
+    turns = turns.withColumn("again", F.row_number().over(own) > 1)
     change = lambda flag: F.sum((~F.col(flag)).cast("long"))
-    steps = turns.groupBy(*place, "at").agg(change("was_in").alias("came"), change("stays_in").alias("went"))
+    steps = turns.groupBy(*place, "at").agg(change("was_in").alias("came"), change("stays_in").alias("went"), change("again").alias("people"))
     so_far = Window.partitionBy(*place).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     inside = F.sum("came").over(so_far) - F.sum("went").over(so_far) + F.col("went")
     peak = F.min(F.struct((-F.col("inside")).alias("negated"), "at"))
-    peaks = steps.withColumn("inside", inside).groupBy(*place).agg(peak.alias("peak"))
-    peaks = peaks.select(*place, (-F.col("peak.negated")).alias("peak_people"), F.col("peak.at").alias("peak_ts"))
-    people = pieces.select(*place, "person_id").distinct().groupBy(*place).agg(F.count("*").alias("people"))
-    return people.join(peaks, place).select(*place, "people", "peak_people", "peak_ts")
+    peaks = steps.withColumn("inside", inside).groupBy(*place).agg(F.sum("people").alias("people"), peak.alias("peak"))
+    return peaks.select(*place, "people", (-F.col("peak.negated")).alias("peak_people"), F.col("peak.at").alias("peak_ts"))
 
 
 def ids_in_two_places(visits: DataFrame) -> DataFrame:
