@@ -224,3 +224,11 @@ def test_sql_over_tables_binds_values(spark, data_root, tables):
     )
     hit = query_tables(spark, "SELECT person_id FROM {v} WHERE location = :venue", {"v": quoted}, {"venue": "Joe's Bar"})
     assert [r.person_id for r in hit.collect()] == ["PQ"]
+
+
+def test_wanted_histories_move_the_log_once(spark):
+    rows = [(i, p, "v", ts("2024-03-01 08:00:00"), "Check-in") for i, p in enumerate("abab")]
+    visits = spark.createDataFrame(rows, VISITS)
+    wanted = spark.createDataFrame([(7, "a"), (8, "a"), (9, "c")], "login_seq long, person_id string")
+    found = history.numbered_history(visits, block=2, wanted=wanted).select("login_seq", "line_no", "seq").collect()
+    assert sorted(map(tuple, found)) == [(7, 1, 0), (7, 2, 2), (8, 1, 0), (8, 2, 2)]

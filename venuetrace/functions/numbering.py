@@ -33,7 +33,7 @@ def number_rows(
 
 
 def number_rows_in_blocks(
-    df: DataFrame, key: str | Sequence[str], order: str, out: str, *, block: int = NUMBERING_BLOCK
+    df: DataFrame, key: str | Sequence[str], order: str, out: str, *, block: int = NUMBERING_BLOCK, wanted: DataFrame | None = None
 ) -> DataFrame:
     """``number_rows`` by an integer column, with the rows of a key spread over tasks.
 
@@ -42,6 +42,9 @@ def number_rows_in_blocks(
     Ties take consecutive numbers in some order, as with ``row_number``, and rows
     without an ``order`` value come first. Key and block form one struct, because
     nulls inside structs are equal in a join.
+
+    With ``wanted``, the result is joined to it by ``key``. It meets the few rows that
+    count a key's blocks, so the rows of ``df`` are still moved only once.
     """
     keys = _names(key)
     tagged = df.withColumn("_part", F.struct(*keys, F.floor(F.col(order) / block).alias("_block")))
@@ -55,6 +58,8 @@ def number_rows_in_blocks(
         .agg(F.count(F.lit(1)).alias("_rows"))
         .select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
     )
+    if wanted is not None:
+        before = before.select("*", *(F.col("_part")[k].alias(k) for k in keys)).join(wanted, keys).drop(*keys)
     placed = number_rows(tagged, "_part", order, "_place")
     return (
         placed.join(before, "_part")

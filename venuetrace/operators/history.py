@@ -22,23 +22,25 @@ def location_history(visits: DataFrame, people: DataFrame) -> DataFrame:
     return restrict_to_people(visits, people).select(*VISIT_COLUMNS)
 
 
-def numbered_history(visits: DataFrame, block: int = NUMBERING_BLOCK) -> DataFrame:
+def numbered_history(visits: DataFrame, block: int = NUMBERING_BLOCK, wanted: DataFrame | None = None) -> DataFrame:
     """Each person's visit rows numbered 1..n by seq.
 
+    With ``wanted``, only the people in it, once for each of their rows there and with its other columns first.
+
     A visitor seen everywhere may hold a large share of the log, so rows are
     numbered within blocks of ``block`` request numbers, each in its own task.
     """
-    return number_rows_in_blocks(visits, "person_id", "seq", "line_no", block=block).select(
-        *HISTORY_COLUMNS
+    more = [] if wanted is None else [c for c in wanted.columns if c != "person_id"]
+    return number_rows_in_blocks(visits, "person_id", "seq", "line_no", block=block, wanted=wanted).select(
+        *more, *HISTORY_COLUMNS
     )
 
 
 def login_history(logins: DataFrame, registrations: DataFrame, visits: DataFrame) -> DataFrame:
     """For each successful login, the person's numbered history.
 
-    The history is numbered once per person and then joined to that person's
-    logins, so repeated logins do not repeat the numbering work.
+    The history is numbered once per person, so repeated logins do not repeat that
+    work, and the log is moved once, whatever number of people logged in.
     """
     ok = successful_logins(logins, registrations).selectExpr("seq AS login_seq", "person_id")
-    numbered = numbered_history(restrict_to_people(visits, ok))
-    return ok.join(numbered, "person_id").select("login_seq", *HISTORY_COLUMNS)
+    return numbered_history(visits, wanted=ok)
