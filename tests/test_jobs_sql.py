@@ -86,3 +86,23 @@ def test_default_period_does_not_depend_on_the_time_zone(spark, data_root, monke
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def _exchanges(plan, column):
+    """How often a physical plan moves rows that hold ``column``."""
+    children = plan.children()
+    below = sum(_exchanges(children.apply(i), column) for i in range(children.size()))
+    return below + (plan.nodeName() == "Exchange" and f"{column}#" in plan.output().toString())
+
+
+def test_history_report_moves_the_log_once(spark, data_root):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        report = people.history_report(spark, scale_dir(data_root, "sf0.001"))
+        assert _exchanges(report._jdf.queryExecution().executedPlan(), "location") == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -28,6 +28,13 @@ def _line(number: Column | int, text: Column | str) -> Column:
     return F.struct(number.cast("long").alias("line_no"), text.alias("text"))
 
 
+def _lines(number: str, headings: list[str], text: Column) -> Column:
+    """The line of a row numbered by ``number``; the first row of a key also gives the ``headings``."""
+    own = F.array(_line(F.col(number) + len(headings), text))
+    heads = F.array(*(_line(i + 1, h) for i, h in enumerate(headings)))
+    return F.when(F.col(number) == 1, F.concat(heads, own)).otherwise(own)
+
+
 def _report(
     requested: DataFrame, rows: DataFrame, key: list[str], number: str, headings: list[str], text: Column, nothing: str, closing: Column | None = None
 ) -> DataFrame:
@@ -36,9 +43,7 @@ def _report(
     The first row of a key also gives the ``headings``, and each row the lines of
     ``closing``. A key without rows gets the line ``nothing``.
     """
-    own = F.array(_line(F.col(number) + len(headings), text))
-    heads = F.array(*(_line(i + 1, h) for i, h in enumerate(headings)))
-    lines = F.when(F.col(number) == 1, F.concat(heads, own)).otherwise(own)
+    lines = _lines(number, headings, text)
     if closing is not None:
         lines = F.concat(lines, closing)
     lines = F.when(F.col(number).isNull(), F.array(_line(1, nothing))).otherwise(lines)
@@ -46,11 +51,12 @@ def _report(
     return found.select(*key, F.explode(lines).alias("line")).select(*key, "line.line_no", "line.text")
 
 
-def history_report(people: DataFrame, numbered: DataFrame) -> DataFrame:
+def history_report(people: DataFrame, numbered: DataFrame, history: DataFrame) -> DataFrame:
     """Heading plus one line per history row, or one no-history line.
 
-    ``numbered`` is the numbered history (see ``numbered_history``) of at least
-    the requested people.
+    ``numbered`` is the numbered history (see ``numbered_history``) of just the
+    requested people, so its rows become lines where they are. ``history`` is the
+    same before numbering; only its IDs are read, to find people without any.
     """
     text = F.format_string(
         "%d) %s %s %s %s",
@@ -60,7 +66,10 @@ def history_report(people: DataFrame, numbered: DataFrame) -> DataFrame:
         F.col("location"),
         F.col("status"),
     )
-    return _report(people, numbered, ["person_id"], "line_no", [HISTORY_HEADING], text, NO_HISTORY)
+    told = numbered.select("person_id", F.explode(_lines("line_no", [HISTORY_HEADING], text)).alias("line"))
+    silent = people.select("person_id").distinct().join(history.select("person_id"), "person_id", "left_anti")
+    lines = told.unionByName(silent.select("person_id", _line(1, NO_HISTORY).alias("line")))
+    return lines.select("person_id", "line.line_no", "line.text")
 
 
 def exposure_lines(

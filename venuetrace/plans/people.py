@@ -60,8 +60,9 @@ def login_history(spark: SparkSession, root: str) -> DataFrame:
 def history_report(spark: SparkSession, root: str) -> DataFrame:
     """History text of every registered ID."""
     people = read_table(spark, root, "registrations")
-    visits = hist.location_history(read_table(spark, root, "visits"), people)
-    return reports.history_report(people, hist.numbered_history(visits))
+    visits = read_table(spark, root, "visits")
+    numbered = hist.numbered_history(visits, wanted=people.select("person_id").distinct())
+    return reports.history_report(people, numbered, hist.location_history(visits, people))
 
 
 # DuckDB SQL over the same tables.
