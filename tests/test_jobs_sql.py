@@ -95,14 +95,23 @@ def _exchanges(plan, column):
     return below + (plan.nodeName() == "Exchange" and f"{column}#" in plan.output().toString())
 
 
-def test_history_report_moves_the_log_once(spark, data_root):
+@pytest.fixture
+def shuffled(spark):
+    """No table is small enough to broadcast."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        report = people.history_report(spark, scale_dir(data_root, "sf0.001"))
-        assert _exchanges(report._jdf.queryExecution().executedPlan(), "location") == 1
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_history_report_moves_the_log_once(spark, data_root, shuffled):
+    report = people.history_report(spark, scale_dir(data_root, "sf0.001"))
+    assert _exchanges(report._jdf.queryExecution().executedPlan(), "location") == 1
+
+
+def test_login_report_moves_the_log_once(spark, data_root, shuffled):
+    report = summaries.login_exposure_report(spark, scale_dir(data_root, "sf0.001"))
+    assert _exchanges(report._jdf.queryExecution().executedPlan(), "status") == 1

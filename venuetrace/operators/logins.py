@@ -4,8 +4,8 @@ A login succeeds when its ID exactly equals a registered ID. Its as-of instant
 is the receipt time in local time, cut to whole seconds, and the cases that
 count are those at or after ``as_of - days``. Whether a person is exposed to a
 case does not depend on the as-of instant, so the exposure evidence is found
-once per person and case, for the people who logged in, and each login then
-keeps the cases recent at its own instant.
+once per person and case, and each login then keeps the cases recent at its own
+instant.
 """
 
 from __future__ import annotations
@@ -60,7 +60,8 @@ def login_exposure_alerts(
         first_cutoff = earliest - _dt.timedelta(days=days)
         cases = cases.where(F.col("case_ts") >= ntz_literal(first_cutoff))
         visits = visits_from(visits, first_cutoff.date())
-    evidence = exposure_evidence(restrict_to_people(visits, ok), cases)
+    # Few visits meet a case, so these are moved to the people who logged in, and not the whole log.
+    evidence = restrict_to_people(exposure_evidence(visits, cases), ok)
     cutoff = F.col("as_of") - F.make_dt_interval(F.lit(days))
     alerts = ok.join(evidence, "person_id").where(F.col("case_ts") >= cutoff)
     return number_rows(alerts, "login_seq", "case_seq", "exposure_no").select(*ALERT_COLUMNS)
