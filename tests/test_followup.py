@@ -9,7 +9,7 @@ from venuetrace.config import CHECK_IN, CHECK_OUT
 from venuetrace.operators import nightly, storing
 from venuetrace.operators.followup import possible_exposures
 from venuetrace.operators.outbreaks import case_clusters
-from venuetrace.operators.spread import onward_contacts
+from venuetrace.operators.spread import contagious_spans, onward_contacts, presences
 from venuetrace.operators.stays import ids_in_two_places, misjudged_exposures, venue_peak_occupancy
 from venuetrace.plans import followup
 from venuetrace.schemas import CASES, VISITS
@@ -75,6 +75,24 @@ def test_chains_within_a_day_and_over_several_days(spark):
     assert found == {("A", 0, _at(20, 10)), ("C", 1, _at(20, 12)), ("D", 2, _at(20, 12, 30)), ("E", 1, _at(22, 8, 30))}
 
 
+def test_contagious_presences_merge_into_spans_without_gaps(spark):
+    visits = _log(
+        spark,
+        ("A", "Cafe", _at(20, 8), _at(20, 12)),  # reached at 9:00
+        ("B", "Cafe", _at(20, 10), _at(20, 11)),  # leaves before A does
+        ("C", "Cafe", _at(20, 12), _at(20, 13)),  # arrives as A leaves
+        ("D", "Cafe", _at(20, 13, 1), _at(20, 14)),
+        ("E", "Cafe", _at(20, 15), _at(20, 16)),  # reached after leaving
+        ("A", "Gym", _at(20, 17), _at(20, 18)),
+    )
+    times = [(p, _at(20, 9)) for p in "ABCD"] + [("E", _at(20, 17))]
+    reached = spark.createDataFrame(times, "person_id string, reached_ts timestamp_ntz")
+    found = {(r.location, r.since, r.until) for r in contagious_spans(presences(visits), reached).collect()}
+    assert found == {
+        ("Cafe", _at(20, 9), _at(20, 13)), ("Cafe", _at(20, 13, 1), _at(20, 14)), ("Gym", _at(20, 17), _at(20, 18)),
+    }
+
+
 def test_peak_counts_people_overnight_and_at_one_instant(spark):
     visits = _log(
         spark,

@@ -5,11 +5,13 @@ Whoever is present there at the same time may meet. Round k finds the earliest
 instant at which a chain of at most k meetings reaches each person, and only those
 who were reached earlier than before pass it on in the next round.
 
-Meetings are never written as pairs of people. Per venue and day, reached people
-leave one row for each instant at which their contagious presence begins, with the
-latest end of any of them. A sweep over these rows tells for each arrival when it
-first met someone. A venue has at most as many rows as a day has instants, however
-many people were there.
+Meetings are never written as pairs of people. Per venue and day, the contagious
+presences of reached people are merged into spans without a gap. Whoever comes
+during a span meets someone at once, and whoever comes earlier meets someone when the
+span begins. A crowded venue has few spans, because its presences overlap.
+
+Each round writes only its spans and the people it reached earlier. After a few rounds
+these are few, so that Spark broadcasts them and no longer moves the presences.
 """
 
 from __future__ import annotations
@@ -33,20 +35,21 @@ def presences(visits: DataFrame) -> DataFrame:
     return found.where(F.col("begin") <= F.col("end"))
 
 
-def first_meetings(present: DataFrame, reached: DataFrame) -> DataFrame:
-    """``person_id, met_ts``: when each person first meets one of ``reached``, at or after that one's ``reached_ts``."""
-    carriers = present.join(reached, "person_id").withColumn("at", F.greatest("begin", "reached_ts"))
-    carriers = carriers.where(F.col("at") <= F.col("end")).groupBy(*PLACE, "at").agg(F.max("end").alias("until"))
-    arrivals = present.join(carriers.select(*PLACE).distinct(), PLACE, "left_semi")
-    moments = carriers.unionByName(arrivals.select(*PLACE, F.col("begin").alias("at")).distinct(), allowMissingColumns=True)
-    moments = moments.groupBy(*PLACE, "at").agg(F.max("until").alias("until"))
-    sweep = Window.partitionBy(*PLACE).orderBy("at")
-    there = F.max("until").over(sweep.rowsBetween(Window.unboundedPreceding, 0)) >= F.col("at")
-    begins = F.when(F.col("until").isNotNull(), F.col("at"))
-    comes = F.first(begins, ignorenulls=True).over(sweep.rowsBetween(1, Window.unboundedFollowing))
-    moments = moments.select(*PLACE, F.col("at").alias("begin"), F.when(there, F.col("at")).otherwise(comes).alias("met_ts"))
-    met = arrivals.join(moments, [*PLACE, "begin"]).where(F.col("met_ts") <= F.col("end"))
-    return met.groupBy("person_id").agg(F.min("met_ts").alias("met_ts"))
+def contagious_spans(present: DataFrame, reached: DataFrame) -> DataFrame:
+    """Per venue and date, the gapless times ``since`` to ``until`` at which some of ``reached`` can pass it on."""
+    carriers = present.join(reached, "person_id").withColumn("since", F.greatest("begin", "reached_ts"))
+    carriers = carriers.where(F.col("since") <= F.col("end")).groupBy(*PLACE, "since").agg(F.max("end").alias("until"))
+    in_order = Window.partitionBy(*PLACE).orderBy("since")
+    before = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = carriers.withColumn("starts", F.coalesce(F.col("since") > before, F.lit(True)).cast("int"))
+    spans = starts.withColumn("span", F.sum("starts").over(in_order)).groupBy(*PLACE, "span")
+    return spans.agg(F.min("since").alias("since"), F.max("until").alias("until")).drop("span")
+
+
+def first_meetings(present: DataFrame, spans: DataFrame) -> DataFrame:
+    """``person_id, met_ts``: when each person is first present during one of ``spans``."""
+    met = present.join(spans, PLACE).where((F.col("begin") <= F.col("until")) & (F.col("since") <= F.col("end")))
+    return met.groupBy("person_id").agg(F.min(F.greatest("begin", "since")).alias("met_ts"))
 
 
 def onward_contacts(visits: DataFrame, cases: DataFrame, as_of=DEFAULT_AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
@@ -60,20 +63,15 @@ def onward_contacts(visits: DataFrame, cases: DataFrame, as_of=DEFAULT_AS_OF, da
     first_day = lookback_cutoff(as_of, days).date()
     present = stored_table(presences(visits_from(visits, first_day)), "spread")
     exposed = exposures(visits, cases, as_of, days).groupBy("person_id").agg(F.min("case_ts").alias("reached_ts"))
-    state = stored_table(exposed.select("person_id", F.lit(0).cast("long").alias("steps"), "reached_ts", F.lit(0).alias("round")), "spread")
+    latest = stored_table(exposed, "spread")
+    reached = latest.withColumn("round", F.lit(0))
     number = 0
-    while not state.where(F.col("round") == number).isEmpty():
-        latest = state.where(F.col("round") == number).select("person_id", "reached_ts")
+    while not latest.isEmpty():
         number += 1
-        joined = state.join(first_meetings(present, latest), "person_id", "full")
-        earlier = F.coalesce(F.col("met_ts") < F.col("reached_ts"), F.col("reached_ts").isNull())
-        state = stored_table(
-            joined.select(
-                "person_id",
-                F.coalesce("steps", F.lit(number)).cast("long").alias("steps"),
-                F.least("reached_ts", "met_ts").alias("reached_ts"),
-                F.when(earlier, F.lit(number)).otherwise(F.col("round")).alias("round"),
-            ),
-            "spread",
-        )
-    return state.select("person_id", "steps", "reached_ts")
+        spans = stored_table(contagious_spans(present, latest), "spread")
+        met = stored_table(first_meetings(present, spans), "spread")
+        known = reached.join(met, "person_id").where(F.col("reached_ts") <= F.col("met_ts")).select("person_id")
+        latest = stored_table(met.join(known, "person_id", "left_anti").withColumnRenamed("met_ts", "reached_ts"), "spread")
+        reached = reached.unionByName(latest.withColumn("round", F.lit(number)))
+    steps = F.min("round").cast("long").alias("steps")
+    return reached.groupBy("person_id").agg(steps, F.min("reached_ts").alias("reached_ts"))
