@@ -73,3 +73,16 @@ def test_import_keeps_the_order_of_the_log_and_nothing_twice(spark, saved, tmp_p
         ("old cases", 2, "invalid date or time text"),
         ("old cases", 3, "missing location"),
     ])
+
+
+def test_positions_are_added_without_moving_the_rows(spark, saved):
+    """Only the sizes of the files are sent around, also where Spark would not broadcast by itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed = old_store.with_positions(saved["visits"])
+        plan = placed._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [r.seq for r in placed.orderBy("seq").collect()] == list(range(1, len(VISITS) + 1))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

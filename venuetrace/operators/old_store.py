@@ -20,13 +20,13 @@ def with_positions(saved: DataFrame) -> DataFrame:
     """Adds ``seq``, the position of each row over all files of a Parquet table in the order of their names.
 
     ``saved`` must be as read from the files. Only the row counts of the files are summed in
-    one place; the rows stay where they are.
+    one place and sent to all tasks; the rows stay where they are.
     """
     file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     sizes = saved.select(file.alias("file"), row.alias("row")).groupBy("file").agg((F.max("row") + 1).alias("size"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
-    rows = saved.select("*", file.alias("file"), row.alias("row")).join(starts, "file")
+    rows = saved.select("*", file.alias("file"), row.alias("row")).join(F.broadcast(starts), "file")
     return rows.withColumn("seq", F.col("start") + F.col("row") + 1).drop("file", "row", "start")
 
 
