@@ -1,6 +1,7 @@
 """Stored and streamed tables: equal to the batch answers, after replays and restarts."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -282,6 +283,18 @@ def test_merged_visit_log_has_few_files_and_survives_stops_and_replays(spark, da
     assert {r.batch_id for r in read_visits(spark, log).select("batch_id").distinct().collect()} == set(batches)
 
 
+def test_merged_files_hold_equal_venues_side_by_side(spark, data_root, tmp_path):
+    log = f"{tmp_path}/log"
+    visits = read_table(spark, os.path.join(data_root, "sf0.001"), "visits")
+    append_visits(visits, log, "stored")
+    merge_visit_files(spark, log)
+    files = glob.glob(f"{log}-merged/1/rows/*/*.parquet")
+    assert files
+    for file in files[:5]:
+        keys = [(r.location, r.person_id) for r in spark.read.parquet(file).coalesce(1).select("location", "person_id").collect()]
+        assert keys == sorted(keys)
+
+
 def test_crowd_counts_late_and_replayed_rows_over_restarts(spark, tmp_path, monkeypatch):
     at = lambda hour, minute=0: dt.datetime(2024, 3, 25, hour, minute)
     batches = [

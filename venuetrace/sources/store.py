@@ -25,6 +25,8 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from venuetrace.schemas import CASES, REGISTRATIONS, VISITS
 
 BATCH_COLUMN = "batch_id"
+#: Stored rows are written once and read often, so their files are packed well.
+COMPRESSION = "zstd"
 
 # Visit log store: the visit columns, the position of a person within a family
 # request (null for single requests), and the partition columns.
@@ -74,7 +76,7 @@ def write_batch(df: DataFrame, path: str, batch_id: str, partition_by: Sequence[
     if partition_by:
         rows = rows.hint("rebalance", *map(F.col, partition_by))
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(BATCH_COLUMN, *partition_by).parquet(path)
+    writer.partitionBy(BATCH_COLUMN, *partition_by).parquet(path, compression=COMPRESSION)
 
 
 def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -113,13 +115,17 @@ def merge_visit_files(spark: SparkSession, path: str) -> None:
     one file, and only with it does the merge count. So a merge that was stopped can be
     repeated, and until then the log is read as before. Nothing may write to the log
     meanwhile, and a batch whose own write was stopped must be written again first.
+
+    Within a date, rows are sorted by venue and person. Equal values side by side take
+    less room, also when a later merge moves them again.
     """
     merged, _ = _last_merge(spark, path)
     if merged and _read_if_written(spark, _later_batches(path, merged), VISIT_STORE) is None:
         return
     log = read_visits(spark, path)
-    writer = log.hint("rebalance", F.col("event_date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("event_date").parquet(_merged_rows(path, merged + 1))
+    rows = log.hint("rebalance", F.col("event_date")).sortWithinPartitions("event_date", "location", "person_id")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("event_date").parquet(_merged_rows(path, merged + 1), compression=COMPRESSION)
     batches = log.select(BATCH_COLUMN).distinct().withColumn("merge", F.lit(merged + 1))
     batches.coalesce(1).write.mode("append").parquet(f"{path}-merged/batches")
 
